@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from epicast.functions.dates import week_ending
 
-WEEK_STEP = F.expr("INTERVAL 7 DAYS")
+def _week_step() -> Column:
+    return F.expr("INTERVAL 7 DAYS")
 
 
 def densify_weeks(
@@ -41,7 +42,7 @@ def densify_weeks(
     spread = with_next.select(
         *keys,
         F.col(week).alias("__observed"),
-        F.explode(F.sequence(F.col(week), upto, WEEK_STEP)).alias(week),
+        F.explode(F.sequence(F.col(week), upto, _week_step())).alias(week),
         *values,
     )
     is_obs = F.col(week) == F.col("__observed")
