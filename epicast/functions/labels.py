@@ -39,4 +39,5 @@ def one_decimal(col: Column | str) -> Column:
 def month_abbrev(month: Column | str) -> Column:
     """Portuguese three-letter month name of a month number."""
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.element_at(names, _col(month).cast("int"))
+    m = _col(month).cast("int")
+    return F.when(m.between(1, 12), F.element_at(names, m))

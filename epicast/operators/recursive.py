@@ -27,8 +27,11 @@ def _mean(buf: Column, n: int) -> Column:
     return total / F.lit(float(n))
 
 
-def linear_score(buf: Column, terms: list[tuple[str, float]], exog: Column | None = None) -> Column:
-    """Sum of coefficient * term over ``terms``, in the order given.
+def linear_score(
+    buf: Column, terms: list[tuple[str, float]], exog: Column | None = None, intercept: float = 0.0
+) -> Column:
+    """Sum of coefficient * term over ``terms`` in the order given, plus an
+    intercept.
 
     A term is ``lagK`` (K-th last value), ``meanN`` (mean of the last N
     values) or the name of a field of ``exog`` (a per-step struct).
@@ -43,7 +46,7 @@ def linear_score(buf: Column, terms: list[tuple[str, float]], exog: Column | Non
             value = exog[name]
         term = F.lit(float(coef)) * value
         total = term if total is None else total + term
-    return total
+    return total + F.lit(float(intercept)) if intercept else total
 
 
 def recursive_linear(
@@ -54,6 +57,7 @@ def recursive_linear(
     terms: list[tuple[str, float]],
     window: int,
     exog_field: str | None = None,
+    intercept: float = 0.0,
 ) -> DataFrame:
     """Walks ``steps`` (an array column: step numbers, or per-step structs of
     exogenous values) from each series' seed values.
@@ -69,7 +73,7 @@ def recursive_linear(
     )
 
     def step(acc, x):
-        p = clip_nonnegative(linear_score(acc["buf"], terms, x if exog_field else None))
+        p = clip_nonnegative(linear_score(acc["buf"], terms, x if exog_field else None, intercept))
         return F.struct(
             F.concat(F.slice(acc["buf"], 2, window - 1), F.array(p)).alias("buf"),
             F.concat(acc["preds"], F.array(p)).alias("preds"),
