@@ -87,6 +87,7 @@ class FittedTrees:
     curve: list[float] | None = None  # validation RMSE of the first 1..grown trees
     best_trees: int | None = None
     grown: int | None = None
+    model: object | None = None  # the MLlib model, for transform-based scoring
 
     def kept(self) -> TreeEnsemble:
         return self.ensemble.prefix(self.best_trees or self.ensemble.n_trees)
@@ -208,13 +209,59 @@ def fit_boosted_trees(
         return fitted
 
 
+def _deterministic(params: dict) -> bool:
+    return params["row_fraction"] >= 1.0 and params["feature_fraction"] is None
+
+
 def _fit(spark, train, features, label, model_dir, validation, patience, params) -> FittedTrees:
-    data = assemble(train, features).select("features_vec", F.col(label).cast("double").alias("label"))
-    data = data.persist()
-    gbt = GBTRegressor(
+    """Fits, then truncates by patience on the validation curve.
+
+    Without row or feature sampling a boosted fit is deterministic, so the
+    first K trees of a K-tree fit are the first K trees of any longer fit.
+    With patience the trees are therefore grown in chunks: a fit of
+    ``4 * patience`` trees is kept when patience runs out inside it, and
+    only otherwise is a longer fit made. The result is the same model as
+    one fit of ``max_trees`` trees, at a fraction of the cost when the best
+    prefix is short.
+    """
+    data = assemble(train, features).select("features_vec", F.col(label).cast("double").alias("label")).persist()
+    vdata = None
+    if validation is not None:
+        vdata = assemble(validation, features).select("features_vec", F.col(label).cast("double").alias("label")).persist()
+    max_trees = params["max_trees"]
+    if vdata is not None and patience is not None and _deterministic(params):
+        size = min(max_trees, 4 * patience)
+    else:
+        size = max_trees
+    while True:
+        model = _gbt(params, size).fit(data)
+        curve = None
+        if vdata is not None:
+            curve = [float(np.sqrt(v)) for v in model.evaluateEachIteration(vdata, "squared")]
+            best, grown = patience_stop(curve, patience)
+            stopped = patience is not None and best + patience <= len(curve)
+            if not stopped and size < max_trees:
+                size = min(max_trees, size * 4)
+                continue
+        break
+    data.unpersist()
+    if vdata is not None:
+        vdata.unpersist()
+    path = f"{model_dir}/gbt-{uuid.uuid4().hex}"
+    nodes = _node_table(spark, model, path)
+    rows = nodes.collect()  # the model itself: trees x nodes, independent of data size
+    ens = _ensemble(rows, list(features), list(model.treeWeights), params["max_depth"])
+    fitted = FittedTrees(ens, nodes, model=model)
+    if curve is not None:
+        fitted.curve, fitted.best_trees, fitted.grown = curve[:grown], best, grown
+    return fitted
+
+
+def _gbt(params: dict, trees: int) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol="features_vec",
         labelCol="label",
-        maxIter=params["max_trees"],
+        maxIter=trees,
         stepSize=params["step_size"],
         maxDepth=params["max_depth"],
         seed=params["seed"],
@@ -223,19 +270,6 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
         cacheNodeIds=True,
         checkpointInterval=10,
     )
-    model = gbt.fit(data)
-    data.unpersist()
-    path = f"{model_dir}/gbt-{uuid.uuid4().hex}"
-    nodes = _node_table(spark, model, path)
-    rows = nodes.collect()  # the model itself: trees x nodes, independent of data size
-    ens = _ensemble(rows, list(features), list(model.treeWeights), params["max_depth"])
-    fitted = FittedTrees(ens, nodes)
-    if validation is not None:
-        vdata = assemble(validation, features).select("features_vec", F.col(label).cast("double").alias("label"))
-        curve = [float(np.sqrt(v)) for v in model.evaluateEachIteration(vdata, "squared")]
-        best, grown = patience_stop(curve, patience)
-        fitted.curve, fitted.best_trees, fitted.grown = curve[:grown], best, grown
-    return fitted
 
 
 def feature_usage(fitted: FittedTrees, trees: int) -> DataFrame:
