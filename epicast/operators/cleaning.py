@@ -30,8 +30,9 @@ def district_places(locations: DataFrame, district: str) -> DataFrame:
 def keep_places(
     df: DataFrame, places: DataFrame, key: str = "clean_location", place_key: str = "location"
 ) -> DataFrame:
-    """Keeps rows whose ``key`` is one of ``places`` (a semi-join)."""
-    dim = broadcast_if_small(places.select(F.col(place_key).alias("__place")).distinct())
+    """Keeps rows whose ``key`` is one of ``places`` (a semi-join; repeated
+    place rows do not repeat data rows)."""
+    dim = broadcast_if_small(places.select(F.col(place_key).alias("__place")))
     return df.join(dim, df[key] == dim["__place"], "left_semi")
 
 

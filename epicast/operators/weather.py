@@ -69,7 +69,7 @@ def daily_weather(responses: DataFrame, locations: DataFrame) -> DataFrame:
 def regional_daily(daily: DataFrame, places: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """Unweighted mean of each measure over the places of ``places`` per date;
     a place without a value on a date does not count for that measure."""
-    dim = broadcast_if_small(places.select(F.col("location").alias("__place")).distinct())
+    dim = broadcast_if_small(places.select(F.col("location").alias("__place")))
     inside = daily.join(dim, daily["location"] == dim["__place"], "left_semi")
     return inside.groupBy("date").agg(*[F.avg(m).cast("double").alias(m) for m in measures])
 

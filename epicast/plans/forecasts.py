@@ -51,20 +51,29 @@ def forecast_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_actuals(spark: SparkSession, data_dir: str, fc: DataFrame) -> DataFrame:
     """Gap-free weekly dengue counts (every file year, valid days) of the
     areas that forecasts name: single places, and whole districts for
-    forecasts with null location. Only those areas are counted."""
+    forecasts with null location.
+
+    One scan: each report is expanded to its candidate areas (its own place,
+    and its place's district), kept when a forecast names that area, and
+    counted per area and week.
+    """
     locations = read_locations(spark, data_dir)
     rows = with_event_week(with_clean_key(select_extract(read_notifications(spark, data_dir), C.DISEASE)))
-    places = fc.where(F.col("location").isNotNull()).select("location").distinct()
-    per_place = count_weeks(
-        keep_places(rows, places).withColumnRenamed("clean_location", "area_code"), ["area_code"]
-    ).select(F.concat(F.lit("L:"), "area_code").alias("area"), "week", F.col("cases").alias("actual"))
-    districts = fc.where(F.col("location").isNull()).select("district").distinct()
-    district_places = locations.join(districts, "district", "left_semi")
-    in_district = attach_places(keep_places(rows, district_places), locations, ["district"])
-    per_district = count_weeks(in_district, ["district"]).select(
-        F.concat(F.lit("D:"), "district").alias("area"), "week", F.col("cases").alias("actual")
+    rows = attach_places(rows.where(F.col("week").isNotNull()), locations, ["district"], how="left")
+    candidates = rows.select(
+        F.explode(
+            F.array_compact(
+                F.array(
+                    F.concat(F.lit("L:"), F.col("clean_location")),
+                    F.concat(F.lit("D:"), F.col("district")),
+                )
+            )
+        ).alias("area"),
+        "event_day",
     )
-    return per_place.unionByName(per_district)
+    wanted = fc.select(FC.area_key().alias("area")).distinct()
+    kept = keep_places(candidates, wanted, key="area", place_key="area")
+    return count_weeks(kept, ["area"]).select("area", "week", F.col("cases").alias("actual"))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
