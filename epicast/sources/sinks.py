@@ -43,18 +43,22 @@ def write_partitioned(
     path: str,
     partition_cols: list[str],
     mode: str = "errorifexists",
+    max_records_per_file: int = 5_000_000,
 ) -> None:
     """Writes ``df`` partitioned by ``partition_cols``.
 
     With ``mode="overwrite"`` only the partitions present in ``df`` are
     replaced (dynamic partition overwrite), so rewriting one source year
-    leaves the other years untouched. Rows are clustered by the partition
-    columns first so that each task writes few files per partition.
+    leaves the other years untouched. Rows are not shuffled by partition
+    value, which would put a whole hot year into one task; each task sorts
+    its own rows by the partition columns and writes at most one file per
+    value it holds, split at ``max_records_per_file`` rows.
     """
     (
-        df.repartition(*partition_cols)
+        df.sortWithinPartitions(*partition_cols)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_cols)
         .parquet(path)
     )
