@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epicast import config as C
-from epicast.functions.dates import week_ending
 from epicast.functions.labels import dotted_thousands, day_month_year, one_decimal, month_abbrev
 from epicast.operators.cleaning import (
     attach_places,
@@ -20,7 +18,6 @@ from epicast.operators.cleaning import (
     with_clean_key,
     with_event_week,
     keep_places,
-    district_places,
 )
 from epicast.operators.resample import series_summary, weekly_counts as count_weeks
 from epicast.sources.tables import read_locations, read_notifications
@@ -169,3 +166,28 @@ def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted place codes present in the district extract."""
     rows = _rows(spark, data_dir, years=C.HISTORY_YEARS)
     return rows.select(F.col("clean_location").alias("location")).distinct().orderBy("location")
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting-delay histogram per disease: dated reports per whole week
+    between the event day and the day the report was entered, with the
+    cumulative share of the disease's dated reports entered by then.
+
+    It tells how complete the latest weeks of a weekly series are when it is
+    read: with 80% of reports entered within 2 weeks, the last two weeks
+    still lack about a fifth of their reports. One aggregation per disease
+    and delay week; the cumulative window runs over those few buckets.
+    """
+    from pyspark.sql import Window
+
+    rows = with_event_week(read_notifications(spark, data_dir)).where(F.col("event_day").isNotNull())
+    delay = F.floor(F.datediff(F.to_date("received_at"), F.col("event_day")) / 7).cast("int")
+    hist = rows.groupBy("disease", delay.alias("delay_weeks")).agg(F.count(F.lit(1)).alias("reports"))
+    running = Window.partitionBy("disease").orderBy("delay_weeks").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("disease")
+    return hist.select(
+        "disease",
+        "delay_weeks",
+        "reports",
+        (F.sum("reports").over(running) / F.sum("reports").over(whole)).alias("cumulative_share"),
+    )

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from epicast.functions import clean_key, epoch_to_utc_date, iso_week, parse_event_day, week_ending
 from epicast.functions.labels import day_month_year, dotted_thousands, month_abbrev, one_decimal
 from epicast.functions.numeric import clip_nonnegative
