@@ -218,13 +218,13 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
 
     Without row or feature sampling a boosted fit is deterministic, so the
     first K trees of a K-tree fit are the first K trees of any longer fit.
-    With patience the trees are therefore grown in chunks: a fit of
-    ``4 * patience`` trees is kept when patience runs out inside it, and
-    only otherwise is a longer fit made. The result is the same model as
-    one fit of ``max_trees`` trees, at a fraction of the cost when the best
-    prefix is short.
+    With patience a first fit of ``4 * patience`` trees is therefore kept
+    when patience runs out inside it; only otherwise is the full
+    ``max_trees`` fit made. The result is the same model as one fit of
+    ``max_trees`` trees: a short best prefix costs a short fit, and a long
+    one costs at most ``4 * patience`` extra trees.
     """
-    data = assemble(train, features).select("features_vec", F.col(label).cast("double").alias("label")).persist()
+    data = _sized(assemble(train, features).select("features_vec", F.col(label).cast("double").alias("label")))
     vdata = None
     if validation is not None:
         vdata = assemble(validation, features).select("features_vec", F.col(label).cast("double").alias("label")).persist()
@@ -241,7 +241,7 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
             best, grown = patience_stop(curve, patience)
             stopped = patience is not None and best + patience <= len(curve)
             if not stopped and size < max_trees:
-                size = min(max_trees, size * 4)
+                size = max_trees
                 continue
         break
     data.unpersist()
@@ -257,6 +257,25 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
     return fitted
 
 
+# Training rows per partition: a boosted fit runs one job per tree level, so
+# small tables fit fastest in few partitions, large ones stay spread out.
+ROWS_PER_PARTITION = 250_000
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    """Persists the training rows in about one partition per
+    ``ROWS_PER_PARTITION`` rows (never more partitions than it had)."""
+    df = df.persist()
+    rows = df.count()
+    want = max(1, -(-rows // ROWS_PER_PARTITION))
+    if want < df.rdd.getNumPartitions():
+        sized = df.coalesce(want).persist()
+        sized.count()
+        df.unpersist()
+        return sized
+    return df
+
+
 def _gbt(params: dict, trees: int) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features_vec",
