@@ -291,6 +291,24 @@ def _gbt(params: dict, trees: int) -> GBTRegressor:
     )
 
 
+def save_kept(spark: SparkSession, fitted: FittedTrees, path: str) -> None:
+    """Writes the kept prefix of trees (the early-stopped model) as a node
+    table with each tree's weight, readable by ``load_ensemble``."""
+    kept = fitted.best_trees or fitted.ensemble.n_trees
+    weights = spark.createDataFrame(
+        [(i, float(w)) for i, w in enumerate(fitted.ensemble.weights[:kept])], "tree INT, weight DOUBLE"
+    )
+    nodes = fitted.node_table.where(F.col("tree") < kept).join(weights, "tree")
+    nodes.write.parquet(path)
+
+
+def load_ensemble(spark: SparkSession, path: str, features: list[str], depth: int) -> TreeEnsemble:
+    """Reads an ensemble written by ``save_kept``."""
+    rows = spark.read.parquet(path).collect()  # the model: trees x nodes
+    weights = {r["tree"]: r["weight"] for r in rows}
+    return _ensemble(rows, features, [weights[t] for t in sorted(weights)], depth)
+
+
 def feature_usage(fitted: FittedTrees, trees: int) -> DataFrame:
     """Per feature index over the first ``trees`` trees: number of split
     nodes and the normalised gain importance (gain times node count,

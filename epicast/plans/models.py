@@ -84,6 +84,7 @@ def fit_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of every tree count grown by the holdout fit, with the
     chosen count flagged; the kept model is the truncated one."""
     _, _, fitted = _holdout(spark, data_dir)
+    M.save_kept(spark, fitted, work_dir(spark, "models/holdout_kept"))
     rows = [(i + 1, v, i + 1 == fitted.best_trees) for i, v in enumerate(fitted.curve)]
     return spark.createDataFrame(rows, "trees INT, valid_rmse DOUBLE, is_best BOOLEAN")
 
@@ -190,7 +191,10 @@ def forecast_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, seeds.select("__series", "week", "cases"), future, ["__series"], fitted.ensemble,
         C.CASE_LAGS_WEATHER, [], ["step", "week", "prediction"],
     )
-    return _write_back(spark, fc.select("week", "prediction"), "forecast_weather")
+    out = _write_back(spark, fc.select("week", "prediction"), "forecast_weather")
+    top = _ranked_features(spark, fitted, fitted.ensemble.n_trees, 15, "v2")
+    write_table(top, work_dir(spark, "forecast_weather_features"))
+    return out
 
 
 def _ranked_features(spark: SparkSession, fitted: M.FittedTrees, trees: int, top: int, model: str) -> DataFrame:

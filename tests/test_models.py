@@ -159,3 +159,13 @@ def test_chunked_growth_equals_one_long_fit(spark, small_dir, scratch_dir):
     n = chunked.grown
     assert chunked.curve == pytest.approx(whole.curve[:n], abs=1e-12)
     assert chunked.best_trees == int(np.argmin(whole.curve[:n])) + 1
+
+
+def test_saved_kept_model_scores_like_the_prefix(spark, small_dir, scratch_dir):
+    feats, _, fitted = _fit(spark, small_dir, scratch_dir)
+    path = f"{scratch_dir}/kept"
+    M.save_kept(spark, fitted, path)
+    loaded = M.load_ensemble(spark, path, PM.HISTORY_FEATURES, 3)
+    assert loaded.n_trees == fitted.best_trees
+    x = np.array([[r[c] for c in PM.HISTORY_FEATURES] for r in feats.collect()])
+    assert np.allclose(loaded.predict(x), fitted.kept().predict(x))
