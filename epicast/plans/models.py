@@ -15,7 +15,7 @@ from epicast import config as C
 from epicast.operators import models as M
 from epicast.operators.features import calendar_columns, last_rows
 from epicast.operators.scoring import prediction_column, recursive_tree_forecast
-from epicast.plans.features import history_feature_table, history_feature_table_by_location
+from epicast.plans.features import history_feature_table, history_feature_table_by_location, place_curves
 from epicast.plans.forecasts import with_errors
 from epicast.plans.weather import weather_feature_table
 from epicast.sources.sinks import work_dir, write_table
@@ -246,8 +246,13 @@ def forecast_by_location(spark: SparkSession, data_dir: str, horizon: int = C.HO
     feats = history_feature_table_by_location(spark, data_dir).persist()
     fitted = _pooled_fit(spark, feats, C.FORECAST_CUTOFF, "pooled_forecast")
     history = feats.where(F.col("week") < F.lit(C.FORECAST_CUTOFF))
-    seeds = last_rows(history.select("location", "week", "cases"), ["location"], C.SEED_WEEKS)
     last = history.groupBy("location").agg(F.max("week").alias("last_week"))
+    # Lags are seeded from the dense weekly series: its last weeks before the
+    # cutoff are the weeks the feature rows were built from, and there are
+    # always at least eight of them, also when few feature rows remain.
+    curves = place_curves(spark, data_dir).where(F.col("week") < F.lit(C.FORECAST_CUTOFF))
+    curves = curves.join(last.select("location"), "location", "left_semi")
+    seeds = last_rows(curves.select("location", "week", "cases"), ["location"], C.SEED_WEEKS)
     future = _history_future(last, ["location"], horizon)
     fc = recursive_tree_forecast(
         spark, seeds.select("location", "week", "cases"), future, ["location"], fitted.kept(),
