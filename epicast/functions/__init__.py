@@ -3,6 +3,7 @@
 from epicast.functions.keys import clean_key, WHITESPACE_CLASS
 from epicast.functions.dates import (
     parse_event_day,
+    parse_event_day_strict,
     week_ending,
     epoch_to_utc_date,
     iso_week,
@@ -14,6 +15,7 @@ __all__ = [
     "clean_key",
     "WHITESPACE_CLASS",
     "parse_event_day",
+    "parse_event_day_strict",
     "week_ending",
     "epoch_to_utc_date",
     "iso_week",

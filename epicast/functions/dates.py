@@ -37,6 +37,18 @@ def parse_event_day(text: Column | str) -> Column:
     return F.when(F.year(day).between(MIN_VALID_YEAR, MAX_VALID_YEAR), day)
 
 
+def parse_event_day_strict(text: Column | str) -> Column:
+    """Like ``parse_event_day``, but non-empty text that is not a valid event
+    day fails the query instead of becoming null; null or blank text is
+    missing. For extracts whose dates must all be good."""
+    t = _col(text)
+    day = parse_event_day(t)
+    blank = t.isNull() | (F.trim(t) == F.lit(""))
+    return F.when(blank, F.lit(None).cast("date")).when(day.isNotNull(), day).otherwise(
+        F.raise_error(F.concat(F.lit("invalid event date: "), t)).cast("date")
+    )
+
+
 def week_ending(day: Column | str) -> Column:
     """The Sunday on or after a date (the label of its Monday-to-Sunday week)."""
     return F.next_day(F.date_sub(_col(day), 1), "Sun")

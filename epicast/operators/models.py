@@ -257,23 +257,28 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
     return fitted
 
 
-# Training rows per partition: a boosted fit runs one job per tree level, so
-# small tables fit fastest in few partitions, large ones stay spread out.
-ROWS_PER_PARTITION = 250_000
+# Training rows per partition. A boosted fit runs a few jobs per tree level:
+# a tiny table fits fastest in one task, a larger one in as many tasks as
+# the cluster runs at once (measured on the pooled per-place table, ~100k
+# rows: 1.3 s per tree in one partition, 0.5 s in eight).
+ROWS_PER_PARTITION = 12_500
 
 
 def _sized(df: DataFrame) -> DataFrame:
     """Persists the training rows in about one partition per
-    ``ROWS_PER_PARTITION`` rows (never more partitions than it had)."""
+    ``ROWS_PER_PARTITION`` rows, at most the cluster's default parallelism
+    (the rows are few: one per series and week)."""
     df = df.persist()
     rows = df.count()
-    want = max(1, -(-rows // ROWS_PER_PARTITION))
-    if want < df.rdd.getNumPartitions():
-        sized = df.coalesce(want).persist()
-        sized.count()
-        df.unpersist()
-        return sized
-    return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    want = min(max(1, -(-rows // ROWS_PER_PARTITION)), max(1, slots))
+    have = df.rdd.getNumPartitions()
+    if want == have:
+        return df
+    sized = (df.coalesce(want) if want < have else df.repartition(want)).persist()
+    sized.count()
+    df.unpersist()
+    return sized
 
 
 def _gbt(params: dict, trees: int) -> GBTRegressor:
@@ -286,7 +291,7 @@ def _gbt(params: dict, trees: int) -> GBTRegressor:
         seed=params["seed"],
         subsamplingRate=params["row_fraction"],
         featureSubsetStrategy="all" if params["feature_fraction"] is None else str(params["feature_fraction"]),
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
 

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from epicast.functions import clean_key, epoch_to_utc_date, iso_week, parse_event_day, week_ending
+import pytest
+
+from epicast.functions import (
+    clean_key,
+    epoch_to_utc_date,
+    iso_week,
+    parse_event_day,
+    parse_event_day_strict,
+    week_ending,
+)
 from epicast.functions.labels import day_month_year, dotted_thousands, month_abbrev, one_decimal
 from epicast.functions.numeric import clip_nonnegative
 
@@ -24,6 +33,15 @@ def test_parse_event_day_is_strict(spark):
     assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None, None, None, None, dt.date(2261, 12, 31), None]
 
 
+def test_strict_parse_keeps_blanks_missing_and_fails_on_bad_text(spark):
+    good = spark.createDataFrame([("2024-01-05",), ("20240106",), ("",), ("  ",), (None,)], "d STRING")
+    got = [r[0] for r in good.select(parse_event_day_strict("d")).collect()]
+    assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 6), None, None, None]
+    bad = spark.createDataFrame([("2024-01-05",), ("05/01/2024",)], "d STRING")
+    with pytest.raises(Exception, match="invalid event date"):
+        bad.select(parse_event_day_strict("d")).collect()
+
+
 def test_week_ending_is_sunday_on_or_after(spark):
     days = [dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 6), dt.date(2024, 1, 7), dt.date(2024, 1, 8)]
     df = spark.createDataFrame([(d,) for d in days], "d DATE")
