@@ -4,8 +4,9 @@ Landed extracts spell the same place code with stray padding: spaces, tabs
 and no-break spaces around the digits. A clean key is the raw text with
 leading and trailing whitespace removed and nothing else changed, so a
 seven-digit spelling, float text such as ``612345.0`` or the text ``nan``
-stay as they are and match no place. Spark's ``trim`` removes only the space
-character, so the whitespace set is spelled out here.
+stay as they are and match no place. Spark's one-argument ``trim`` removes
+only the space character, so the whitespace set is spelled out here and
+trimmed with ``btrim`` (a character-set trim, no regular expression).
 """
 
 from __future__ import annotations
@@ -24,10 +25,7 @@ WHITESPACE_CHARS = (
 # The same set as a regular-expression character class (Java and RE2 syntax).
 WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE_CHARS) + "]"
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
-
 def clean_key(col: Column | str) -> Column:
     """Raw key text without leading and trailing whitespace; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c.cast("string"), _STRIP_PATTERN, "")
+    return F.btrim(c.cast("string"), F.lit(WHITESPACE_CHARS))

@@ -99,22 +99,32 @@ def series_summary(events: DataFrame, keys: list[str], day: str = "event_day") -
     """Per series: all reports (undated ones included) and the figures of its
     gap-free weekly series (weeks, zero weeks, mean, peak, first peak week).
 
-    One pass over the events: they are counted per (keys, week) with undated
-    rows in a null week, the dated weeks are densified, and one final
-    aggregation per series combines both. A series without any dated row has
-    weeks 0 and empty_weeks 0 and null weekly figures.
+    One scan of the events: they are counted per (keys, week) with undated
+    rows in a null week. One window per series then spreads each dated week
+    over the empty weeks up to the next one, while the null week passes
+    through as itself, and one aggregation per series reads both. A series
+    without any dated row has weeks 0 and empty_weeks 0 and null weekly
+    figures.
     """
     counted = (
         events.select(*keys, week_ending(day).alias("week"))
         .groupBy(*keys, "week")
-        .agg(F.count(F.lit(1)).alias("cases"))
+        .agg(F.count(F.lit(1)).alias("reports"))
     )
-    dense = densify_weeks(counted.where(F.col("week").isNotNull()), keys, {"cases": 0})
-    undated = counted.where(F.col("week").isNull()).select(
-        *keys, "week", F.lit(None).cast("long").alias("cases"), F.col("cases").alias("reports")
+    w = Window.partitionBy(*keys).orderBy("week")
+    with_next = counted.withColumn("__next", F.lead("week").over(w))
+    upto = F.coalesce(F.date_sub(F.col("__next"), 7), F.col("week"))
+    weeks = F.when(F.col("week").isNull(), F.array(F.lit(None).cast("date"))).otherwise(
+        F.sequence(F.col("week"), upto, _week_step())
     )
-    combined = dense.select(*keys, "week", "cases", F.col("cases").alias("reports")).unionByName(undated)
-    return combined.groupBy(*keys).agg(
+    spread = with_next.select(*keys, F.col("week").alias("__observed"), "reports", F.explode(weeks).alias("week"))
+    own = F.col("week").eqNullSafe(F.col("__observed"))
+    rows = spread.select(
+        *keys,
+        "week",
+        F.when(own, F.col("reports")).otherwise(F.lit(0).cast("long")).alias("reports"),
+    ).withColumn("cases", F.when(F.col("week").isNotNull(), F.col("reports")))
+    return rows.groupBy(*keys).agg(
         F.sum("reports").alias("total_reports"),
         F.count("week").alias("weeks"),
         F.count_if(F.col("cases") == 0).alias("empty_weeks"),

@@ -11,6 +11,7 @@ file is dropped because its types differ from the others.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,30 @@ def list_parquet_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+# Footers are read concurrently: a year of a national extract can be
+# thousands of part files, and each footer read is a round trip to storage.
+FOOTER_READERS = 32
+
+
 def _file_schema(spark: SparkSession, file: str) -> T.StructType:
     return spark.read.parquet(file).schema
 
 
+def _file_schemas(spark: SparkSession, files: list[str]) -> list[T.StructType | Exception]:
+    """Schema of every file (or the error reading it), in file order."""
+
+    def one(f: str) -> T.StructType | Exception:
+        try:
+            return _file_schema(spark, f)
+        except Exception as ex:
+            return ex
+
+    if len(files) <= 1:
+        return [one(f) for f in files]
+    with ThreadPoolExecutor(max_workers=min(FOOTER_READERS, len(files))) as pool:
+        return list(pool.map(one, files))
+
+
 def read_extracts(
     spark: SparkSession,
     source: str,
@@ -65,13 +86,11 @@ def read_extracts(
     """
     files = list_parquet_files(spark, source)
     groups: dict[tuple, list[str]] = defaultdict(list)
-    for f in files:
-        try:
-            fs = _file_schema(spark, f)
-        except Exception:
+    for f, fs in zip(files, _file_schemas(spark, files)):
+        if isinstance(fs, Exception):
             if tolerant:
                 continue
-            raise
+            raise fs
         names = set(fs.fieldNames())
         if key not in names and tolerant:
             continue

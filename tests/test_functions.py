@@ -26,6 +26,19 @@ def test_clean_key_strips_unicode_whitespace_only(spark):
     assert got == [None if r is None else r.strip() for r in raw]
 
 
+def test_clean_key_equals_python_strip_on_random_text(spark):
+    import random
+
+    from epicast.functions.keys import WHITESPACE_CHARS
+
+    rng = random.Random(7)
+    alphabet = WHITESPACE_CHARS + "0123456789.an\u200b\ufeff"
+    raw = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(400)]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "i INT, k STRING")
+    got = [r[0] for r in df.orderBy("i").select(clean_key("k")).collect()]
+    assert got == [r.strip() for r in raw]
+
+
 def test_parse_event_day_is_strict(spark):
     raw = ["2024-01-05", "20240105", "", "2024-02-30", "0202-01-01", "2024-13-01", "2024-01-05 10:00:00", None, "2261-12-31", "1677-12-31"]
     df = spark.createDataFrame([(r,) for r in raw], "d STRING")
