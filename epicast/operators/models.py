@@ -155,6 +155,9 @@ _GUARD = threading.Lock()
 
 
 def _fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) -> str:
+    """Hash of parameters, plans and input files (name, size, modification
+    time). File statuses come from one listing per input folder, so a large
+    table costs a few listings, not one status call per file."""
     h = hashlib.sha256(repr(sorted(params.items())).encode())
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
@@ -163,10 +166,20 @@ def _fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) ->
             h.update(b"-")
             continue
         h.update(str(df.semanticHash()).encode())
-        for f in sorted(df.inputFiles()):
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            st = p.getFileSystem(conf).getFileStatus(p)
-            h.update(f"{f}:{st.getLen()}:{st.getModificationTime()}".encode())
+        folders: dict[str, set[str]] = {}
+        for f in df.inputFiles():
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            folders.setdefault(path.getParent().toString(), set()).add(path.getName())
+        for folder in sorted(folders):
+            dpath = jvm.org.apache.hadoop.fs.Path(folder)
+            listed = {
+                st.getPath().getName(): (st.getLen(), st.getModificationTime())
+                for st in dpath.getFileSystem(conf).listStatus(dpath)
+                if st.getPath().getName() in folders[folder]
+            }
+            for name in sorted(folders[folder]):
+                size, mtime = listed.get(name, (-1, -1))
+                h.update(f"{folder}/{name}:{size}:{mtime}".encode())
     return h.hexdigest()
 
 

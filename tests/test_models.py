@@ -169,3 +169,18 @@ def test_saved_kept_model_scores_like_the_prefix(spark, small_dir, scratch_dir):
     assert loaded.n_trees == fitted.best_trees
     x = np.array([[r[c] for c in PM.HISTORY_FEATURES] for r in feats.collect()])
     assert np.allclose(loaded.predict(x), fitted.kept().predict(x))
+
+
+def test_fit_key_follows_input_files(spark, scratch_dir):
+    import os
+    import time
+
+    path = os.path.join(scratch_dir, "rows")
+    spark.createDataFrame([(1.0, 2.0)], "x DOUBLE, cases DOUBLE").write.parquet(path)
+    params = {"max_trees": 3}
+    first = M._fingerprint(spark, [spark.read.parquet(path), None], params)
+    assert first == M._fingerprint(spark, [spark.read.parquet(path), None], params)
+    assert first != M._fingerprint(spark, [spark.read.parquet(path), None], {"max_trees": 4})
+    time.sleep(1.1)
+    spark.createDataFrame([(1.0, 2.0)], "x DOUBLE, cases DOUBLE").write.mode("append").parquet(path)
+    assert first != M._fingerprint(spark, [spark.read.parquet(path), None], params)
