@@ -184,3 +184,24 @@ def test_fit_key_follows_input_files(spark, scratch_dir):
     time.sleep(1.1)
     spark.createDataFrame([(1.0, 2.0)], "x DOUBLE, cases DOUBLE").write.mode("append").parquet(path)
     assert first != M._fingerprint(spark, [spark.read.parquet(path), None], params)
+
+
+def test_growth_schedule_refits_larger_and_keeps_the_same_curve(spark, small_dir, scratch_dir, monkeypatch):
+    feats = history_feature_table(spark, small_dir)
+    train = feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF))
+    sizes = []
+    real = M._gbt
+
+    def spy(params, trees):
+        sizes.append(trees)
+        return real(params, trees)
+
+    monkeypatch.setattr(M, "_gbt", spy)
+    # Scored on its own training rows the curve keeps falling, so patience
+    # does not run out and every size of the schedule is fitted.
+    kw = dict(step_size=0.05, max_depth=2, seed=11, validation=train)
+    grown = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/g", max_trees=40, patience=3, **kw)
+    assert sizes == [12, 30, 40]
+    whole = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/w", max_trees=40, patience=40, **kw)
+    assert grown.curve == pytest.approx(whole.curve[: grown.grown], abs=1e-12)
+    assert grown.best_trees == int(np.argmin(whole.curve[: grown.grown])) + 1
