@@ -12,9 +12,13 @@ sets reaches a threshold; linked documents form groups. The steps:
    them, the leader. Comparing the packed bits, corrected for chance
    agreement, discards poor candidates; full shingle sets confirm the rest.
    A large group of near copies so costs one comparison per member and band.
-4. Members of a band key that are still in different groups are compared
-   with each other in the same way, except that members of the key's largest
-   group meet only those outside it.
+4. Where members of a band key are still in different groups, documents with
+   too many shingles that only their own group has cannot reach the threshold
+   and are left out. The others are compared with the key's most typical
+   member, the one with the smallest share of such shingles.
+5. Members that even then are in different groups are compared with each
+   other, except that members of the key's largest group meet only those
+   outside it.
 
 A pair at the threshold of 0.75 is missed with a probability of about 5 in a
 million; confirmed links are exact.
@@ -35,7 +39,7 @@ from epicast.session import ship_package
 
 BANDS, ROWS = 32, 4
 # Standard deviations that the packed-bit estimate may fall below the threshold.
-MARGIN = 6
+MARGIN = 5
 
 _HASHES = BANDS * ROWS
 _FACTORS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -53,8 +57,17 @@ def _minima(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One 64-bit key per document; equal sets have equal keys."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+
+
 def _fingerprints(size: int):
-    """Arrow function: id, text -> id, set size, set key, band keys, packed bits."""
+    """Arrow function: id, text -> id, set size, set key, packed bits, band keys.
+
+    Rows without shingles have no keys.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,31 +75,24 @@ def _fingerprints(size: int):
                 shingles, bounds = shingle_sets(words_of(texts), size)
                 counts = np.diff(bounds)
                 some = np.flatnonzero(counts)
-                ids = batch.column(0).slice(row, len(counts))
-                if not len(some):
-                    some_bounds = np.zeros(1, np.int64)
-                    minima = np.empty((0, _HASHES), np.uint64)
-                else:
-                    some_bounds = np.append(bounds[some], bounds[-1])
-                    minima = _minima(shingles, some_bounds)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(1)))])
-                key = mix(sums[some_bounds[1:]] - sums[some_bounds[:-1]]) ^ minima[:, 0]
+                minima = np.empty((0, _HASHES), np.uint64)
+                if len(some):
+                    minima = _minima(shingles, np.append(bounds[some], bounds[-1]))
                 banded = minima.reshape(-1, BANDS, ROWS)
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), banded.shape[:2]).copy()
                 for r in range(ROWS):
                     keys = mix(keys ^ banded[:, :, r])
                 low = (mix(minima) & np.uint64(3)).reshape(-1, len(_SIGNATURE), 32)
-                packed = np.bitwise_or.reduce(low << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=2).view(np.int64)
-                # documents without shingles have no keys
-                sizes = np.zeros(len(counts) + 1, np.int32)
-                sizes[1 + some] = BANDS
-                full = np.zeros((len(counts), 1 + len(_SIGNATURE)), np.int64)
-                full[some, 0] = key.view(np.int64)
-                full[some, 1:] = packed
+                bits = np.zeros((len(counts), len(_SIGNATURE)), np.int64)
+                bits[some] = np.bitwise_or.reduce(low << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=2).view(np.int64)
+                lengths = np.where(counts > 0, BANDS, 0)
+                bands = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(keys.ravel().view(np.int64))
+                )
                 yield pa.record_batch(
-                    [ids, pa.array(counts), pa.array(full[:, 0])]
-                    + [pa.array(full[:, 1 + i]) for i in range(len(_SIGNATURE))]
-                    + [pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))],
+                    [batch.column(0).slice(row, len(counts)), pa.array(counts), pa.array(_set_keys(shingles, bounds))]
+                    + [pa.array(bits[:, i]) for i in range(len(_SIGNATURE))]
+                    + [bands],
                     names=["id", "n_shingles", "set_key", *_SIGNATURE, "bands"],
                 )
 
@@ -94,14 +100,14 @@ def _fingerprints(size: int):
 
 
 def _sets(size: int):
-    """Arrow function: id, text -> id, distinct shingles."""
+    """Arrow function: id, text -> set key, distinct shingles."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in row_slices(batch.column(1)):
+            for _, texts in row_slices(batch.column(1)):
                 shingles, bounds = shingle_sets(words_of(texts), size)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
-                yield pa.record_batch([batch.column(0).slice(row, len(lists)), lists], names=["id", "shingles"])
+                yield pa.record_batch([pa.array(_set_keys(shingles, bounds)), lists], names=["set_key", "shingles"])
 
     return of_batches
 
@@ -142,79 +148,147 @@ def near_duplicates(
     prints = saved(texts.mapInArrow(_fingerprints(shingle_words), schema), "fingerprints")
     known = prints.where("id is not null and n_shingles > 0")
 
-    # One row for each distinct shingle set; its smallest id stands for all.
-    classes = saved(known.groupBy("set_key", "n_shingles").agg(F.min("id").alias("rep"), F.max("id").alias("last")), "classes")
-    reps = known.join(classes.select(F.col("rep").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
-    reps = saved(reps.dropDuplicates(["id", "set_key"]), "representatives")
+    # One row for each distinct shingle set, taken from its smallest id.
+    classes = saved(known.groupBy("set_key").agg(F.min("id").alias("id")), "classes")
+    sets = saved(known.join(classes, ["set_key", "id"], "left_semi").dropDuplicates(["set_key"]), "distinct_sets")
+    keys = sets.select("id", "set_key", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("set_key").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = saved(keys.join(shared, "key"), "members")
+    wanted = members.select("id").distinct().hint("shuffle_hash")
+    shingles = saved(
+        texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "set_key long, shingles array<long>"), "shingles"
+    )
 
-    keys = reps.select("id", F.explode("bands").alias("key"))
-    shared = saved(
-        keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("leader != last"),
-        "shared_keys",
+    signed = sets.select("set_key", "n_shingles", *_SIGNATURE)
+    led = members.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).distinct()
+    led = (
+        led.join(signed.alias("x"), F.col("a") == F.col("x.set_key"))
+        .join(signed.alias("y"), F.col("b") == F.col("y.set_key"))
+        .where(estimated_similarity("x", "y") >= _least_estimate(percent / 100))
+        .select("a", "b")
     )
-    signatures = reps.select("id", *_SIGNATURE)
-    led = keys.join(shared, "key").where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    share = percent / 100
-    least = share - MARGIN * ((0.25 + 0.75 * share) * (1 - share) * 0.75 / _HASHES) ** 0.5 / 0.75
-    alike = (
-        led.join(signatures.alias("x"), F.col("a") == F.col("x.id"))
-        .join(signatures.alias("y"), F.col("b") == F.col("y.id"))
-        .where(estimated_similarity("x", "y") >= least)
+    groups = _regrouped(None, led, shingles, percent)
+    able = _able_members(members.where("n > 2"), signed, shingles, groups, percent)
+    typical = able.groupBy("key").agg(F.min_by("set_key", F.struct(F.expr("common / -n_shingles"), "set_key")).alias("typical"))
+    pairs = able.select("key", "set_key", "component").join(typical, "key").where("set_key != typical")
+    pairs = pairs.select(F.col("set_key").alias("a"), F.col("typical").alias("b")).distinct()
+    profiles = able.drop("key").distinct()
+    pairs = (
+        pairs.join(profiles.alias("x"), F.col("a") == F.col("x.set_key"))
+        .join(profiles.alias("y"), F.col("b") == F.col("y.set_key"))
+        .where(_possible(percent))
         .select("a", "b")
     )
-    confirmed = _confirmed(texts, saved(alike, "candidates"), shingle_words, percent)
-    # equal sets of rows that repeat an id link that id's classes as well
-    copies = known.join(classes, ["set_key", "n_shingles"]).where("id != rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
-    groups = saved(connected_components(confirmed), "groups")
-
-    rest = _between_groups(reps, shared, groups, least)
-    rest = saved(rest, "candidates")
-    if rest.take(1):
-        more = _confirmed(texts, rest, shingle_words, percent)
-        same = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(same.unionByName(more))
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(copies)
-    members = connected_components(links)
+    groups = _regrouped(groups, pairs, shingles, percent)
+    able = _able_members(able, signed, shingles, groups, percent)
+    groups = _regrouped(groups, _between_groups(able, shingles, percent), shingles, percent)
+
+    grouped = classes.join(groups, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key"))
+    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    of_set = grouped.join(smallest, "component").select("set_key", "component_id", F.lit(True).alias("grouped"))
     return (
-        prints.select("id", "n_shingles")
-        .join(members, F.col("id") == F.col("node"), "left")
+        prints.withColumn("grouped", F.expr("id is not null and n_shingles > 0"))
+        .join(of_set, ["set_key", "grouped"], "left")
         .select(
             F.col("id").alias(id_col),
             "n_shingles",
-            F.coalesce("component", "id").alias("component_id"),
-            F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept"),
+            F.coalesce("component_id", "id").alias("component_id"),
+            F.coalesce(F.coalesce("component_id", "id") == F.col("id"), F.lit(True)).alias("kept"),
         )
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _least_estimate(share: float) -> float:
+    """The lowest estimate that a pair at the threshold may get."""
+    agreeing = 0.25 + 0.75 * share
+    return share - MARGIN * (agreeing * (1 - agreeing) / _HASHES) ** 0.5 / 0.75
+
+
+def _similar(common: str, left: str, right: str, percent: int) -> str:
+    return f"({common}) * 100 >= {percent} * ({left} + {right} - ({common}))"
+
+
+def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = saved(texts.join(wanted, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>"), "shingle_sets")
-    both = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    return (
+        pairs.join(shingles.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(shingles.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
         .withColumn("common", F.size(F.array_intersect("x", "y")))
+        .where(_similar("common", "size(x)", "size(y)", percent))
+        .select("a", "b")
     )
-    return both.where(F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
-def _between_groups(reps: DataFrame, shared: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Candidate pairs of different groups that share a band key."""
-    keys = reps.select("id", *_SIGNATURE, F.explode("bands").alias("key"))
-    members = (
-        keys.join(shared.where("n > 2").select("key"), "key")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
+def _regrouped(groups: DataFrame | None, pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Groups after adding those of the candidate pairs that are confirmed."""
+    pairs = saved(pairs, "candidates")
+    if groups is not None and not pairs.take(1):
+        return groups
+    links = _confirmed(pairs, shingles, percent)
+    if groups is not None:
+        links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    return saved(connected_components(links), "groups")
+
+
+def _labelled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their group; a document without links is its own."""
+    joined = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    return joined.withColumn("component", F.coalesce("component", "set_key"))
+
+
+def _possible(percent: int) -> Column:
+    """Whether members ``x`` and ``y`` of different groups may be similar enough."""
+    sizes = F.expr("x.component != y.component and " + _similar("least(x.common, y.common)", "x.n_shingles", "y.n_shingles", percent))
+    return sizes & (estimated_similarity("x", "y") >= _least_estimate(percent / 100))
+
+
+def _able_members(members: DataFrame, signed: DataFrame, shingles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Members of band keys that hold several groups, without those that
+    cannot have a further link.
+
+    Shingles found in one group only are not common to documents of two
+    groups; ``common`` counts a document's other shingles.
+    """
+    grouped = _labelled(members.select("key", "set_key"), groups)
+    several = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
+    several = saved(grouped.join(several, "key"), "open_members")
+    held = shingles.join(several.select("set_key", "component").distinct(), "set_key").select(
+        "set_key", "component", F.explode("shingles").alias("shingle")
+    )
+    own = held.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x = y").select("shingle")
+    own = held.join(own, "shingle").groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
+    signed = signed.join(own, "set_key", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)")).drop("own")
+    several = several.join(signed, "set_key")
+    smallest = several.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
+    fits = _similar("common", "n_shingles", "greatest(smallest, common)", percent)
+    return saved(several.join(smallest, "key").where(fits).drop("smallest"), "able_members")
+
+
+def _between_groups(able: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of different groups that share a band key.
+
+    ``reach`` counts a document's shingles that the key's largest group holds
+    anywhere, which bounds what it has in common with any one of its members.
+    """
+    sizes = able.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    able = saved(able.join(largest, "key"), "able_members")
+    held = shingles.join(able.select("set_key", "component").distinct(), "set_key").select(
+        "set_key", "component", F.explode("shingles").alias("shingle")
+    )
+    facing = able.where("component != largest").select("set_key", "largest").distinct()
+    reach = (
+        held.join(facing, "set_key")
+        .join(held.select("shingle", F.col("component").alias("largest")).distinct(), ["shingle", "largest"])
+        .groupBy("set_key", "largest").agg(F.count(F.lit(1)).alias("reach"))
     )
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-    members = saved(members.join(largest.where("groups > 1"), "key"), "unresolved")
+    outside = able.where("component != largest").join(reach, ["set_key", "largest"], "left")
+    within = "y.component = y.largest and " + _similar("least(coalesce(x.reach, 0), y.n_shingles)", "x.n_shingles", "y.n_shingles", percent)
     return (
-        members.where("component != largest").alias("x")
-        .join(members.alias("y"), "key")
-        .where("x.component != y.component and (y.component = y.largest or x.id < y.id)")
-        .where(estimated_similarity("x", "y") >= least)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        outside.alias("x")
+        .join(able.alias("y"), "key")
+        .where(f"({within}) or (y.component != y.largest and x.set_key < y.set_key)")
+        .where(_possible(percent))
+        .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
         .distinct()
     )
