@@ -9,8 +9,13 @@ Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epicast.llm.decontamination import benchmark_overlap
+from epicast.llm.language_id import identify_languages
 from epicast.llm.near_duplicates import near_duplicates
+from epicast.llm.sampling import held_out
+from epicast.llm.toxicity import score_toxicity, train
 from epicast.sources.tables import table_path
 
 
@@ -21,3 +26,23 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; one document of each is kept."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read(spark, data_dir, "documents")
+    found = identify_languages(docs, docs.where(~held_out("doc_id", 4, 2)))
+    return found.select("doc_id", F.coalesce(held_out("doc_id", 4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    learned = ~held_out("doc_id", 5, 0)
+    scored = score_toxicity(docs, train(docs.where(learned), labels.where(learned)))
+    return scored.select("doc_id", F.coalesce(held_out("doc_id", 5, 0), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, and which."""
+    return benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
