@@ -8,12 +8,13 @@ Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicast.llm.decontamination import benchmark_overlap
 from epicast.llm.language_id import identify_languages
 from epicast.llm.near_duplicates import near_duplicates
+from epicast.llm.personal_data import BASE_KINDS, personal_data
 from epicast.llm.sampling import held_out
 from epicast.llm.toxicity import score_toxicity, train
 from epicast.sources.tables import table_path
@@ -46,3 +47,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, and which."""
     return benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and list of the personal-data spans of every document.
+
+    The digest covers e-mail and network addresses, card and phone numbers.
+    """
+    found = personal_data(read(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("entities", lambda s: s["rank"] < len(BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[number(kind) for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("entities")).alias("spans"),
+        F.coalesce(F.array_max(F.transform("entities", lambda s: s["score"])), F.lit(0.0)).alias("score"),
+    )

@@ -99,7 +99,7 @@ def train(
     return _fit(sets, positive, min(float(prior), 0.95))
 
 
-def _fit(sets: list[np.ndarray], positive: np.ndarray, prior: float, steps: int = 400) -> Model:
+def _fit(sets: list[np.ndarray], positive: np.ndarray, prior: float, steps: int = 600) -> Model:
     cues, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     among = np.bincount(column[positive[row]], minlength=len(cues))
