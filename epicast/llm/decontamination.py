@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from epicast.llm.text_arrays import row_slices, shingles_of, texts_of, words_of
 from epicast.session import ship_package
@@ -64,7 +65,8 @@ class _Items:
 
 
 def _matches(benchmark: list[tuple[int, str]], size: int, share: float):
-    """Arrow function: id, text -> id, item, first word and similarity."""
+    """Function from a text column to the best similarity and first word
+    (negative) by row number and item."""
 
     def prepared() -> tuple[np.ndarray, list[_Items]]:
         words = words_of(texts_of(pa.array([text for _, text in benchmark], pa.string())))
@@ -76,26 +78,37 @@ def _matches(benchmark: list[tuple[int, str]], size: int, share: float):
             groups.append(_Items(int(length), [benchmark[r][0] for r in rows], [shingles[bounds[r] : bounds[r + 1]] for r in rows]))
         return np.unique(shingles), groups
 
+    def of_column(column: pa.Array) -> dict[tuple[int, int], tuple[float, int]]:
+        if "ready" not in state:
+            known, groups = prepared()
+            sieve = np.zeros(1 << 22, bool)
+            sieve[(known >> np.uint64(42)).astype(np.int64)] = True
+            state["ready"] = known, groups, sieve
+        known, groups, sieve = state["ready"]
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for row, texts in row_slices(column) if groups else ():
+            shingles, bounds = shingles_of(words_of(texts), size)
+            hits = np.flatnonzero(sieve[(shingles >> np.uint64(42)).astype(np.int64)])
+            hits = hits[np.isin(shingles[hits], known)]
+            for items in groups if len(hits) else ():
+                for r, start, item, similarity in _windows(items, shingles, bounds, hits, size, share):
+                    key = (row + r, items.ids[item])
+                    best[key] = max(best.get(key, (0.0, 0)), (similarity, -start))
+        return best
+
+    state: dict = {}
+    return of_column
+
+
+def _reported(find):
+    """Arrow function: id, text -> id, item, first word and similarity."""
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, groups = prepared()
-        sieve = np.zeros(1 << 22, bool)
-        sieve[(known >> np.uint64(42)).astype(np.int64)] = True
         for batch in batches:
-            best: dict[tuple[int, int], tuple[float, int]] = {}
-            for row, texts in row_slices(batch.column(1)) if groups else ():
-                shingles, bounds = shingles_of(words_of(texts), size)
-                hits = np.flatnonzero(sieve[(shingles >> np.uint64(42)).astype(np.int64)])
-                hits = hits[np.isin(shingles[hits], known)]
-                if not len(hits):
-                    continue
-                for items in groups:
-                    for r, start, item, similarity in _windows(items, shingles, bounds, hits, size, share):
-                        key = (row + r, items.ids[item])
-                        best[key] = max(best.get(key, (0.0, 0)), (similarity, -start))
-            rows = pa.array([r for r, _ in best], pa.int64())
+            best = find(batch.column(1))
             yield pa.record_batch(
                 [
-                    batch.column(0).take(rows),
+                    batch.column(0).take(pa.array([r for r, _ in best], pa.int64())),
                     pa.array([i for _, i in best], pa.int64()),
                     pa.array([-s for _, s in best.values()], pa.int64()),
                     pa.array([x for x, _ in best.values()], pa.float64()),
@@ -106,6 +119,14 @@ def _matches(benchmark: list[tuple[int, str]], size: int, share: float):
     return of_batches
 
 
+def _finders(benchmark: DataFrame, item_col: str, text_col: str, size: int, percent: int) -> list:
+    """A search function for each part of the benchmark."""
+    items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    return [_matches([tuple(row) for row in items.where(part == k).collect()], size, percent / 100) for k in range(parts)]
+
+
 def _windows(items: _Items, shingles: np.ndarray, bounds: np.ndarray, hits: np.ndarray, size: int, share: float) -> Iterator[tuple[int, int, int, float]]:
     """Row, first word, item and similarity of the windows that match."""
     length = items.size - size + 1
@@ -145,15 +166,33 @@ def benchmark_overlap(
     shingle match nothing; repeated rows and items are reported each.
     """
     ship_package(docs.sparkSession)
-    items = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
-    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = dict(texts.dtypes)["id"]
-    found = [
-        texts.mapInArrow(
-            _matches([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()], shingle_words, percent / 100),
-            f"id {id_type}, item_id long, first_word long, similarity double",
-        )
-        for part in range(parts)
-    ]
+    schema = f"id {dict(texts.dtypes)['id']}, item_id long, first_word long, similarity double"
+    found = [texts.mapInArrow(_reported(find), schema) for find in _finders(benchmark, item_col, item_text_col, shingle_words, percent)]
     return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_col)
+
+
+def without_benchmark(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    shingle_words: int = 5,
+    percent: int = 75,
+) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all columns."""
+    ship_package(docs.sparkSession)
+    for find in _finders(benchmark, item_col, item_text_col, shingle_words, percent):
+        docs = docs.where(_finds_nothing(find)(F.col(text_col)))
+    return docs
+
+
+def _finds_nothing(find):
+    @arrow_udf("boolean")
+    def clean(column: pa.Array) -> pa.Array:
+        out = np.ones(len(column), bool)
+        out[np.array([row for row, _ in find(column)], np.int64)] = False
+        return pa.array(out)
+
+    return clean

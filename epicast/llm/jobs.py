@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from epicast.llm.decontamination import benchmark_overlap
 from epicast.llm.language_id import identify_languages
+from epicast.llm.license_scan import BASE_NOTICES, license_notices
 from epicast.llm.near_duplicates import near_duplicates
 from epicast.llm.personal_data import BASE_KINDS, personal_data
 from epicast.llm.sampling import held_out
+from epicast.llm.source_mixing import mixed, mixing_plan
 from epicast.llm.toxicity import score_toxicity, train
 from epicast.sources.tables import table_path
 
@@ -70,3 +72,34 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("entities")).alias("spans"),
         F.coalesce(F.array_max(F.transform("entities", lambda s: s["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document.
+
+    ``score`` rises with the number of words of the longest notice.
+    """
+    found = license_notices(read(spark, data_dir, "documents"))
+    base = F.filter("notices", lambda n: n["label"].isin(*BASE_NOTICES))
+    firsts = F.transform("base", lambda n: n["first"])
+
+    def labels(notices: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(firsts).alias("first_word"),
+        F.array_max(firsts).alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("notices").alias("labels"),
+        F.coalesce(1 - F.pow(F.lit(0.5), F.array_max(F.transform("notices", lambda n: n["size"])) - 1), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn so that small sources weigh more, repeated four times
+    at most; one row for each time a document is used."""
+    plan, rows = mixing_plan(read(spark, data_dir, "documents"))
+    return mixed(rows, plan)

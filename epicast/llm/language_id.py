@@ -166,3 +166,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     samples = training_samples(labelled, id_col, text_col, lang_col)
     found = docs.select(F.col(id_col), language_of(F.col(text_col), samples).alias("found"))
     return found.select(id_col, F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def in_known_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with all columns."""
+    ship_package(docs.sparkSession)
+    samples = training_samples(labelled, id_col, text_col, lang_col)
+    return docs.where(language_of(F.col(text_col), samples)["lang"] != UNKNOWN)

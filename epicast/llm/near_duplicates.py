@@ -292,3 +292,18 @@ def _between_groups(able: DataFrame, shingles: DataFrame, percent: int) -> DataF
         .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
         .distinct()
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, with all columns.
+
+    Of rows that repeat both id and text one stays. Rows without an id stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
+    stays = groups.groupBy(id_col).agg(F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("_rows")).where("not _stays or _rows > 1")
+    stays = saved(stays, "removed")
+    marked = docs.join(stays.hint("shuffle_hash"), id_col, "left").where("_stays is null or _stays")
+    if stays.where("_stays").take(1):
+        repeated = marked.where("_rows > 1").dropDuplicates([id_col, text_col])
+        marked = marked.where("_rows is null").unionByName(repeated)
+    return marked.select(docs.columns)
