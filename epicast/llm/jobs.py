@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from epicast.llm.decontamination import benchmark_overlap
 from epicast.llm.language_id import identify_languages
+from epicast.llm.language_model import score_texts
 from epicast.llm.license_scan import BASE_NOTICES, license_notices
 from epicast.llm.near_duplicates import near_duplicates
+from epicast.llm.page_text import main_text
 from epicast.llm.personal_data import BASE_KINDS, personal_data
 from epicast.llm.sampling import held_out
 from epicast.llm.source_mixing import mixed, mixing_plan
 from epicast.llm.toxicity import score_toxicity, train
+from epicast.llm.vector_search import nearest_vectors
 from epicast.sources.tables import table_path
 
 
@@ -103,3 +106,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     at most; one row for each time a document is used."""
     plan, rows = mixing_plan(read(spark, data_dir, "documents"))
     return mixed(rows, plan)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them."""
+    scored = score_texts(read(spark, data_dir, "documents"), ~held_out("doc_id", 10, 0))
+    return scored.select("doc_id", F.coalesce(held_out("doc_id", 10, 0), F.lit(False)).alias("held_out"), *scored.columns[1:])

@@ -159,7 +159,7 @@ def near_duplicates(
         texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "set_key long, shingles array<long>"), "shingles"
     )
 
-    signed = sets.select("set_key", "n_shingles", *_SIGNATURE)
+    signed = sets.select("set_key", "n_shingles", "bands", *_SIGNATURE)
     led = members.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).distinct()
     led = (
         led.join(signed.alias("x"), F.col("a") == F.col("x.set_key"))
@@ -172,7 +172,7 @@ def near_duplicates(
     typical = able.groupBy("key").agg(F.min_by("set_key", F.struct(F.expr("common / -n_shingles"), "set_key")).alias("typical"))
     pairs = able.select("key", "set_key", "component").join(typical, "key").where("set_key != typical")
     pairs = pairs.select(F.col("set_key").alias("a"), F.col("typical").alias("b")).distinct()
-    profiles = able.drop("key").distinct()
+    profiles = able.drop("key", "bands").distinct()
     pairs = (
         pairs.join(profiles.alias("x"), F.col("a") == F.col("x.set_key"))
         .join(profiles.alias("y"), F.col("b") == F.col("y.set_key"))
@@ -289,8 +289,9 @@ def _between_groups(able: DataFrame, shingles: DataFrame, percent: int) -> DataF
         .join(able.alias("y"), "key")
         .where(f"({within}) or (y.component != y.largest and x.set_key < y.set_key)")
         .where(_possible(percent))
+        # a pair counts only under the first of the keys that it shares
+        .where(F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("key"))
         .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
-        .distinct()
     )
 
 
