@@ -29,7 +29,7 @@ from epicast.llm.text_arrays import mix, row_slices, words_of
 from epicast.session import ship_package
 
 ORDER = 2
-SMOOTHING = 200.0
+SMOOTHING = 1000.0
 CHUNK_BYTES = 8 << 20
 # Questions that a shard answers, on average.
 SHARD_KEYS = 2_000_000
