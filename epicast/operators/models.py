@@ -158,7 +158,7 @@ def _fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) ->
     """Hash of parameters, plans and input files (name, size, modification
     time). File statuses come from one listing per input folder, so a large
     table costs a few listings, not one status call per file."""
-    h = hashlib.sha256(repr(sorted(params.items())).encode())
+    h = hashlib.sha256(repr((spark.sparkContext.applicationId, sorted(params.items()))).encode())
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     for df in frames:
@@ -183,6 +183,27 @@ def _fingerprint(spark: SparkSession, frames: list[DataFrame], params: dict) ->
     return h.hexdigest()
 
 
+_TABLES: dict[str, DataFrame] = {}
+
+
+def written(spark: SparkSession, df: DataFrame, model_dir: str) -> DataFrame:
+    """``df`` as a table under ``model_dir``, written once for each plan, its
+    input files and the Spark application.
+
+    A boosted fit runs thousands of small jobs; on a plain table each of them
+    is planned in about half the time that the whole feature plan takes.
+    """
+    key = _fingerprint(spark, [df], {})
+    with _GUARD:
+        lock = _LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        if key not in _TABLES:
+            path = f"{model_dir}/features-{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            _TABLES[key] = spark.read.schema(df.schema).parquet(path)
+        return _TABLES[key]
+
+
 def fit_boosted_trees(
     spark: SparkSession,
     train: DataFrame,
@@ -275,20 +296,19 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
 
 
 # Training rows per partition. A boosted fit runs a few jobs per tree level:
-# a tiny table fits fastest in one task, a larger one in as many tasks as
-# the cluster runs at once (measured on the pooled per-place table, ~100k
-# rows: 1.3 s per tree in one partition, 0.5 s in eight).
+# a tiny table fits fastest in one task, a larger one in several (measured on
+# the pooled per-place table, ~100k rows: 1.3 s per tree in one partition,
+# 0.5 s in eight). Row sampling draws per partition, so the number depends on
+# the rows alone and one seed gives one model on any cluster.
 ROWS_PER_PARTITION = 12_500
 
 
 def _sized(df: DataFrame) -> DataFrame:
     """Persists the training rows in about one partition per
-    ``ROWS_PER_PARTITION`` rows, at most the cluster's default parallelism
-    (the rows are few: one per series and week)."""
+    ``ROWS_PER_PARTITION`` rows (the rows are few: one per series and week)."""
     df = df.persist()
     rows = df.count()
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    want = min(max(1, -(-rows // ROWS_PER_PARTITION)), max(1, slots))
+    want = max(1, -(-rows // ROWS_PER_PARTITION))
     have = df.rdd.getNumPartitions()
     if want == have:
         return df

@@ -125,7 +125,7 @@ def series_summary(events: DataFrame, keys: list[str], day: str = "event_day") -
         F.when(own, F.col("reports")).otherwise(F.lit(0).cast("long")).alias("reports"),
     ).withColumn("cases", F.when(F.col("week").isNotNull(), F.col("reports")))
     return rows.groupBy(*keys).agg(
-        F.sum("reports").alias("total_reports"),
+        F.coalesce(F.sum("reports"), F.lit(0)).alias("total_reports"),
         F.count("week").alias("weeks"),
         F.count_if(F.col("cases") == 0).alias("empty_weeks"),
         F.avg("cases").alias("weekly_mean"),

@@ -15,7 +15,7 @@ from epicast.operators.cleaning import (
 )
 from epicast.sources.extracts import read_extracts as read_drifting
 from epicast.sources.schemas import NOTIFICATION_COLUMNS, NOTIFICATION_SCHEMA
-from epicast.sources.sinks import work_dir, write_partitioned
+from epicast.sources.sinks import work_dir, write_partitioned, write_table
 from epicast.sources.tables import read_locations, read_notifications, table_path
 
 GROUPS = ["disease", "year"]
@@ -34,10 +34,9 @@ def clean_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     df = clean_rows(read_notifications(spark, data_dir), read_locations(spark, data_dir))
     out = work_dir(spark, "clean_notifications")
     write_partitioned(df, out, ["disease", "year"])
-    back = spark.read.parquet(out)
-    order = NOTIFICATION_COLUMNS + ["clean_location", "known", "event_day", "week"]
-    types = {f.name: f.dataType for f in NOTIFICATION_SCHEMA.fields}
-    return back.select(*[F.col(c).cast(types[c]) if c in types else F.col(c) for c in order])
+    # the declared schema keeps folder values as they are: a code 0123 stays text
+    back = spark.read.schema(df.schema).parquet(out)
+    return back.select(*NOTIFICATION_COLUMNS, "clean_location", "known", "event_day", "week")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,17 +92,20 @@ def write_regional_extract(df: DataFrame, path: str) -> None:
 
 
 def read_regional_extract(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.parquet(path)
-    types = {f.name: f.dataType for f in NOTIFICATION_SCHEMA.fields}
-    return back.select(*[F.col(c).cast(types[c]) for c in NOTIFICATION_COLUMNS])
+    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(path).select(*NOTIFICATION_COLUMNS)
 
 
 def regional_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched district's dengue rows of the history years, written as a
-    table partitioned by source year and read back."""
+    table partitioned by source year and read back.
+
+    The rows kept per year are written beside the table, in
+    ``<table>_rows_per_year``."""
     out = work_dir(spark, "regional_extract")
     write_regional_extract(_regional(spark, data_dir, C.HISTORY_YEARS), out)
-    return read_regional_extract(spark, out)
+    kept = read_regional_extract(spark, out)
+    write_table(kept.groupBy("year").agg(F.count(F.lit(1)).alias("rows")), f"{out}_rows_per_year")
+    return kept
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def _weather_fit(spark, train, features) -> M.FittedTrees:
 
 
 def _holdout(spark: SparkSession, data_dir: str):
-    feats = history_feature_table(spark, data_dir).persist()
+    feats = M.written(spark, history_feature_table(spark, data_dir), _model_dir(spark, "features"))
     train = feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF))
     test = feats.where(F.col("week") >= F.lit(C.HOLDOUT_CUTOFF))
     # As in the original workload, the holdout rows also pick the tree count.
@@ -72,7 +72,7 @@ def backtest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """History-only trees fitted before 2022 and scored on 2023, skipping 2022."""
-    feats = history_feature_table(spark, data_dir).persist()
+    feats = M.written(spark, history_feature_table(spark, data_dir), _model_dir(spark, "features"))
     train = feats.where(F.col("week") < F.lit(C.GAP_SKIP_START))
     test = feats.where((F.col("week") >= F.lit(C.HOLDOUT_CUTOFF)) & (F.col("week") < F.lit(C.TEST_END)))
     fitted = _history_fit(spark, train, test, "gap")
@@ -97,7 +97,7 @@ def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weather(spark: SparkSession, data_dir: str):
-    feats = weather_feature_table(spark, data_dir).persist()
+    feats = M.written(spark, weather_feature_table(spark, data_dir), _model_dir(spark, "features"))
     features = _features_of(feats, [])
     train = feats.where(F.col("week") < F.lit(C.FORECAST_CUTOFF))
     return feats, features, _weather_fit(spark, train, features)
@@ -153,7 +153,7 @@ def _write_back(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def forecast_history(spark: SparkSession, data_dir: str, horizon: int = C.HORIZON) -> DataFrame:
     """Recursive 53-week forecast of the watched district from history alone,
     written as a forecast table and read back."""
-    feats = history_feature_table(spark, data_dir).where(F.col("week") < F.lit(C.FORECAST_CUTOFF)).persist()
+    feats = M.written(spark, history_feature_table(spark, data_dir).where(F.col("week") < F.lit(C.FORECAST_CUTOFF)), _model_dir(spark, "features"))
     w = Window.orderBy("week")
     n = feats.select(F.count(F.lit(1))).scalar()
     ranked = feats.withColumn("__rn", F.row_number().over(w)).withColumn("__n", n)
@@ -243,7 +243,7 @@ def _pooled_fit(spark: SparkSession, feats: DataFrame, cutoff, job: str) -> M.Fi
 def forecast_by_location(spark: SparkSession, data_dir: str, horizon: int = C.HORIZON) -> DataFrame:
     """53-week recursive forecasts of every place from one pooled history
     model, all places in parallel; written and read back."""
-    feats = history_feature_table_by_location(spark, data_dir).persist()
+    feats = M.written(spark, history_feature_table_by_location(spark, data_dir), _model_dir(spark, "features"))
     fitted = _pooled_fit(spark, feats, C.FORECAST_CUTOFF, "pooled_forecast")
     history = feats.where(F.col("week") < F.lit(C.FORECAST_CUTOFF))
     last = history.groupBy("location").agg(F.max("week").alias("last_week"))
@@ -263,7 +263,7 @@ def forecast_by_location(spark: SparkSession, data_dir: str, horizon: int = C.HO
 
 def backtest_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: 2023 holdout errors of one pooled history model fitted before 2023."""
-    feats = history_feature_table_by_location(spark, data_dir).persist()
+    feats = M.written(spark, history_feature_table_by_location(spark, data_dir), _model_dir(spark, "features"))
     fitted = _pooled_fit(spark, feats, C.HOLDOUT_CUTOFF, "pooled_backtest")
     test = feats.where((F.col("week") >= F.lit(C.HOLDOUT_CUTOFF)) & (F.col("week") < F.lit(C.TEST_END)))
     scored = test.select("location", F.col("cases").alias("actual"), prediction_column(spark, fitted.kept()).alias("prediction"))

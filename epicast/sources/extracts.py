@@ -10,8 +10,10 @@ file is dropped because its types differ from the others.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,11 @@ def _file_schemas(spark: SparkSession, files: list[str]) -> list[T.StructType |
         return list(pool.map(one, files))
 
 
+def _folder_values(file: str) -> dict[str, str]:
+    """Values that the folders of a partitioned table give, such as ``year=2021``."""
+    return {unquote(n): unquote(v) for n, v in re.findall(r"/([^/=]+)=([^/]*)(?=/)", file)}
+
+
 def read_extracts(
     spark: SparkSession,
     source: str,
@@ -80,11 +87,19 @@ def read_extracts(
     null, extra columns are dropped, and the result has exactly the declared
     columns in declared order.
 
+    Columns may also come from folders named ``disease=.../year=...``; files
+    in folders of other diseases or years are not opened.
+
     By default an unreadable file raises. With ``tolerant=True`` unreadable
     files and files without the key column are skipped. A listed year with
     no rows adds nothing; no files at all give an empty typed frame.
     """
-    files = list_parquet_files(spark, source)
+    wanted = {"disease": None if disease is None else {disease}, "year": None if years is None else {str(int(y)) for y in years}}
+
+    def chosen(file: str) -> bool:
+        return all(wanted.get(n) is None or v in wanted[n] for n, v in _folder_values(file).items())
+
+    files = [f for f in list_parquet_files(spark, source) if chosen(f)]
     groups: dict[tuple, list[str]] = defaultdict(list)
     for f, fs in zip(files, _file_schemas(spark, files)):
         if isinstance(fs, Exception):
@@ -94,8 +109,11 @@ def read_extracts(
         names = set(fs.fieldNames())
         if key not in names and tolerant:
             continue
+        folders = _folder_values(f)
         present = tuple(
-            (fld.name, fs[fld.name].dataType.simpleString()) for fld in schema.fields if fld.name in names
+            (fld.name, fld.dataType.simpleString() if fld.name in folders else fs[fld.name].dataType.simpleString())
+            for fld in schema.fields
+            if fld.name in names or fld.name in folders
         )
         groups[present].append(f)
 
@@ -108,6 +126,8 @@ def read_extracts(
         reader = spark.read.schema(read_schema)
         if tolerant:
             reader = reader.option("ignoreCorruptFiles", "true")
+        if any(_folder_values(f) for f in group_files):
+            reader = reader.option("basePath", source)
         df = reader.parquet(*group_files)
         cols = []
         for fld in schema.fields:

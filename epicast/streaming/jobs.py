@@ -30,7 +30,7 @@ def start_regional_extract(
     checkpoint: str,
     district: str = C.WATCHED_DISTRICT,
     disease: str = C.DISEASE,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Starts the stream that appends the district's rows of every landing
@@ -71,7 +71,7 @@ def start_weekly_counts(
     checkpoint: str,
     district: str = C.WATCHED_DISTRICT,
     disease: str = C.DISEASE,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Starts running weekly counts per watched place and for the district.
@@ -113,7 +113,7 @@ def start_daily_weather(
     landing: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Starts the merge of landing weather responses into the daily table.

@@ -16,17 +16,30 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _has_value_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the folder is partitioned, as in ``year=2021``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(p))
+
+
 def landing_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 64
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream of the Parquet files landing in ``path``.
 
     ``path`` is a landing folder; a single landed file is streamed from its
-    folder with a filter on its name. At most ``max_files_per_trigger``
-    files enter one micro-batch, so a backlog is worked off in bounded steps.
+    folder with a filter on its name. Columns that the folders of a
+    partitioned table give are read as such; other folders are searched at any
+    depth. At most ``max_files_per_trigger`` files enter one micro-batch
+    (default: four for each task that the cluster runs at once, 64 at least),
+    so a backlog is worked off in bounded steps.
     """
+    max_files_per_trigger = max_files_per_trigger or max(64, 4 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
+        if _has_value_folders(spark, path):
+            return reader.parquet(path)
         return reader.option("recursiveFileLookup", "true").parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)

@@ -70,3 +70,40 @@ def test_rewriting_one_year_keeps_the_others(spark, scratch_dir):
     back = read_regional_extract(spark, table).collect()
     assert sorted((r.year, r.notif_no) for r in back) == [(2019, 1), (2020, 9), (2021, 3)]
     assert read_regional_extract(spark, table).columns == NOTIFICATION_COLUMNS
+
+
+def test_partitioned_folders_read_like_one_file(spark, small_dir, scratch_dir):
+    from epicast.sources.extracts import read_extracts
+    from epicast.sources.schemas import NOTIFICATION_SCHEMA
+    from epicast.streaming.sources import landing_stream
+
+    landed = spark.read.schema(NOTIFICATION_SCHEMA).parquet(f"{small_dir}/notifications.parquet")
+    folders = f"{scratch_dir}/landing"
+    landed.write.partitionBy("disease", "year").parquet(folders)
+    one = read_extracts(spark, f"{small_dir}/notifications.parquet", "DENG", [2020, 2021])
+    many = read_extracts(spark, folders, "DENG", [2020, 2021])
+    assert many.columns == one.columns and one.count() > 0
+    assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
+    stream = landing_stream(spark, folders, NOTIFICATION_SCHEMA)
+    query = stream.writeStream.format("memory").queryName("landed_rows").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = spark.table("landed_rows").groupBy("disease", "year").count()
+    assert got.exceptAll(landed.groupBy("disease", "year").count()).count() == 0
+    assert spark.table("landed_rows").count() == landed.count()
+
+
+def test_disease_codes_keep_leading_zeros(spark, scratch_dir):
+    from epicast.plans.extracts import read_regional_extract
+    from epicast.sources.schemas import NOTIFICATION_SCHEMA
+
+    row = {"notif_no": 1, "disease": "0123", "year": 2020}
+    rows = spark.createDataFrame([tuple(row.get(c) for c in NOTIFICATION_SCHEMA.fieldNames())], NOTIFICATION_SCHEMA)
+    rows.write.partitionBy("disease", "year").parquet(f"{scratch_dir}/kept")
+    assert read_regional_extract(spark, f"{scratch_dir}/kept").first().disease == "0123"
+
+
+def test_an_empty_selection_has_no_reports(spark):
+    from epicast.operators.resample import series_summary
+
+    events = spark.createDataFrame([], "event_day date")
+    assert series_summary(events, []).first().total_reports == 0
