@@ -30,9 +30,9 @@ from epicast.session import ship_package
 
 ORDER = 2
 SMOOTHING = 1000.0
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Questions that a shard answers, on average.
-SHARD_KEYS = 2_000_000
+SHARD_KEYS = 400_000
 
 _END = np.uint64(0x5E17)
 _ENCODED = "chunk long, ids array<long>, learn array<boolean>, lengths array<long>, words binary, tokens binary"
