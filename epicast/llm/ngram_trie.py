@@ -27,7 +27,7 @@ class Monotone:
     def __init__(self, values: np.ndarray):
         self.size = len(values)
         spread = int(values[-1]) // self.size if self.size else 0
-        self.width = max(0, spread.bit_length() - 1) // 8
+        self.width = (max(0, spread.bit_length() - 1) + 7) // 8
         high = (values >> np.uint64(8 * self.width) if self.width < 8 else values * np.uint64(0)).astype(np.int64)
         bits = np.zeros((int(high[-1]) if self.size else 0) + self.size + 1, np.uint8)
         bits[high + np.arange(self.size)] = 1
