@@ -30,7 +30,7 @@ from epicast.session import ship_package
 
 ORDER = 2
 SMOOTHING = 1000.0
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 # Questions that a shard answers, on average.
 SHARD_KEYS = 400_000
 
