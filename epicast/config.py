@@ -22,12 +22,22 @@ FORECAST_ORIGIN = dt.date(2023, 12, 31)
 WEATHER_START = dt.date(2019, 1, 1)
 WEATHER_END = dt.date(2024, 12, 31)
 
+# Outbreak warning: the year watched and the years that give its normal range.
+CHANNEL_YEAR = 2024
+CHANNEL_HISTORY = [2019, 2020, 2021, 2022, 2023]
+# Nowcast: the last day whose reports are in, the weeks estimated, and the
+# year whose reports show how fast they arrive.
+NOWCAST_DAY = dt.date(2024, 6, 30)
+NOWCAST_WEEKS = 8
+NOWCAST_DELAY_YEAR = 2023
+
 HORIZON = 53
 SEED_WEEKS = 8
 
 CASE_LAGS_HISTORY = [1, 2, 3, 4, 8]
 CASE_LAGS_WEATHER = [1, 2, 4, 8]
 WEATHER_LAGS = [2, 3, 4, 8]
+MAX_RAIN_LAG = 12
 LAGGED_MEASURES = ["rain_mm", "temp_mean", "humidity"]
 TRAILING_WINDOWS = [4, 8]
 MEASURES = ["temp_max", "temp_min", "temp_mean", "rain_mm", "humidity"]

@@ -34,6 +34,28 @@ def merge_runs(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_runs(current.select(*RUN_COLUMNS).unionByName(incoming.select(*RUN_COLUMNS)))
 
 
+def merge_with_actions(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert of ``incoming`` runs into ``current``, telling what became of
+    every forecast.
+
+    ``action`` is ``inserted`` for a key that ``current`` lacked, ``replaced``
+    for one that a new run took over, and ``kept`` otherwise, so a replayed
+    run keeps everything. ``previous_prediction`` is the one in ``current``.
+    """
+    order = ["created_at", "forecast_id", "held", "prediction"]
+    both = current.select(*RUN_COLUMNS, F.lit(True).alias("held")).unionByName(
+        incoming.select(*RUN_COLUMNS, F.lit(False).alias("held"))
+    )
+    merged = both.groupBy(*MERGE_KEY).agg(
+        F.max(F.struct(*order)).alias("w"), F.max(F.when(F.col("held"), F.struct(*order))).alias("before")
+    )
+    action = F.when(F.col("before").isNull(), "inserted").when(F.col("w.held"), "kept").otherwise("replaced")
+    return merged.select(
+        *MERGE_KEY, "w.prediction", "w.created_at", "w.forecast_id",
+        action.alias("action"), F.col("before.prediction").alias("previous_prediction"),
+    )
+
+
 def current_forecasts(runs: DataFrame) -> DataFrame:
     """Latest row per merge key, rows with null prediction dropped."""
     return latest_runs(runs).where(F.col("prediction").isNotNull())

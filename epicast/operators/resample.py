@@ -34,6 +34,7 @@ def densify_weeks(
 
     ``df`` has at most one row per (keys, week). Columns in ``fill`` take the
     given value on inserted weeks; other columns are null there.
+    A row with a null week is dropped.
     """
     w = Window.partitionBy(*keys).orderBy(week)
     values = [c for c in df.columns if c not in keys and c != week]
@@ -65,9 +66,10 @@ def weekly_counts(
     Events without a day are left out. Empty weeks between a series' first
     and last week count 0; no week outside that span is added.
     """
+    # Undated events form a null week, which densifying drops: filtering them
+    # here would parse every date a second time.
     counted = (
-        events.where(F.col(day).isNotNull())
-        .select(*keys, week_ending(day).alias("week"))
+        events.select(*keys, week_ending(day).alias("week"))
         .groupBy(*keys, "week")
         .agg(F.count(F.lit(1)).alias(out))
     )

@@ -38,6 +38,12 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*FC.RUN_COLUMNS)
 
 
+def update_forecasts(spark: SparkSession, current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merges new runs into an existing forecast table and writes the table's
+    next version, with the action taken on every forecast, and reads it back."""
+    return _write_back(spark, FC.merge_with_actions(current, incoming), "forecast_table")
+
+
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks, total and span of each current forecast series."""
     return FC.series_totals(_current(spark, data_dir))

@@ -111,6 +111,15 @@ def fit_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged_rmse(spark, train, fitted.ensemble, "train_rmse")
 
 
+def backtest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather-aware trees fitted before 2023 and scored one step ahead on
+    the weeks of 2023, with their errors."""
+    feats = M.written(spark, weather_feature_table(spark, data_dir), _model_dir(spark, "features"))
+    fitted = _weather_fit(spark, feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF)), _features_of(feats, []))
+    test = feats.where((F.col("week") >= F.lit(C.HOLDOUT_CUTOFF)) & (F.col("week") < F.lit(C.TEST_END)))
+    return with_errors(test.select("week", "cases", prediction_column(spark, fitted.ensemble).alias("prediction")))
+
+
 def _staged_rmse(spark: SparkSession, df: DataFrame, ensemble: M.TreeEnsemble, name: str) -> DataFrame:
     """RMSE of every prefix of trees over ``df``, accumulated per task and
     summed by Spark: one row per tree count."""

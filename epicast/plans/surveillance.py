@@ -82,6 +82,12 @@ def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("disease", F.col("series_location").alias("location"), "week", "cases")
 
 
+def disease_curves(spark: SparkSession, data_dir: str, disease: str = C.DISEASE) -> DataFrame:
+    """Gap-free weekly counts of one disease per known place, every file year."""
+    rows = _known_rows(spark, data_dir, disease).withColumnRenamed("clean_location", "series_location")
+    return count_weeks(rows, ["series_location"]).withColumnRenamed("series_location", "location")
+
+
 def district_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free weekly counts per disease and health district."""
     rows = _known_rows(spark, data_dir)

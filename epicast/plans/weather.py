@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicast import config as C
+from epicast.functions.dates import week_ending
 from epicast.operators import features as X
 from epicast.operators import weather as W
 from epicast.operators.cleaning import district_places
 from epicast.plans.features import place_curves
-from epicast.plans.surveillance import district_curve
+from epicast.plans.surveillance import disease_curves, district_curve
 from epicast.sources.sinks import work_dir, write_table
 from epicast.sources.tables import read_locations, read_weather_responses
 
@@ -108,3 +109,37 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage per place and year: covered, missing and overlapping days and
     null values on the winning responses."""
     return W.coverage(W.unpack_responses(read_weather_responses(spark, data_dir)))
+
+
+def weather_rain_correlation(spark: SparkSession, data_dir: str, max_lag: int = C.MAX_RAIN_LAG) -> DataFrame:
+    """Correlation of every place's weekly dengue counts with its rain 0 to
+    ``max_lag`` weeks earlier, to choose weather lags from data.
+
+    Counts and rain of a place meet in one window, which looks each lag up by
+    its distance in days, so gaps in either series shift nothing.
+    """
+    cases = disease_curves(spark, data_dir).select("location", "week", "cases", F.lit(None).cast("double").alias("rain"))
+    rain = (
+        daily_weather_table(spark, data_dir)
+        .groupBy("location", week_ending("date").alias("week"))
+        .agg(F.sum("rain_mm").alias("rain"))
+        .select("location", "week", F.lit(None).cast("long").alias("cases"), "rain")
+    )
+    by_day = Window.partitionBy("location").orderBy("day")
+    lags = [
+        F.struct(F.lit(k).alias("lag"), F.max("rain").over(by_day.rangeBetween(-7 * k, -7 * k)).alias("rain"))
+        for k in range(max_lag + 1)
+    ]
+    both = cases.unionByName(rain).withColumn("day", F.unix_date("week"))
+    pairs = (
+        both.select("location", "cases", F.array(*lags).alias("lags"))
+        .where("cases is not null")
+        .select("location", F.col("cases").cast("double").alias("cases"), F.inline("lags"))
+        .where("rain is not null")
+    )
+    spread = F.stddev_pop("cases") * F.stddev_pop("rain")
+    together = F.try_divide(F.covar_pop("cases", "rain"), spread)
+    return pairs.groupBy("location", "lag").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.when(together.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together))).alias("correlation"),
+    )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from epicast.plans import extracts, features, forecasts, models, streams, surveillance, weather
+from epicast.plans import early_warning, extracts, features, forecasts, models, streams, surveillance, weather
 
-MODULES = [surveillance, extracts, features, weather, forecasts, models, streams]
+MODULES = [surveillance, early_warning, extracts, features, weather, forecasts, models, streams]
 
 
 def job(name: str):

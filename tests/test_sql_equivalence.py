@@ -26,7 +26,8 @@ ODD = [
     "features_history", "features_history_by_location", "daily_weather", "weekly_weather",
     "features_weather", "weather_gaps", "latest_forecasts", "impact_gap", "error_metrics",
     "forecast_leaderboard", "forecast_fixed_scorer", "forecast_exog_fixed_scorer",
-    "seasonal_naive_forecast", "stream_weekly_counts",
+    "seasonal_naive_forecast", "stream_weekly_counts", "endemic_channel", "nowcast_weekly_cases",
+    "weather_rain_correlation",
 ]
 
 
