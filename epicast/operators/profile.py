@@ -73,13 +73,15 @@ def spelling_counts(df: DataFrame, places: DataFrame, groups: list[str], key: st
 
     Every place of ``places`` appears for every group, zero counts included.
     The grid is built by exploding the place codes (a scalar subquery over
-    the place table) beside each group's totals.
+    the place table) beside each group's totals. Rows are counted per raw key
+    first, so only distinct keys are cleaned and compared.
     """
-    c = clean_key(key)
-    staged = df.select(*groups, c.alias("__clean"))
+    keyed = df.groupBy(*groups, key).agg(F.count(F.lit(1)).alias("__n"))
+    staged = keyed.select(*groups, clean_key(key).alias("__clean"), "__n")
     # Each clean value is read as every spelling that applies to it.
     candidates = staged.where(F.col("__clean").isNotNull()).select(
         *groups,
+        "__n",
         F.explode(
             F.array_compact(
                 F.array(
@@ -95,14 +97,14 @@ def spelling_counts(df: DataFrame, places: DataFrame, groups: list[str], key: st
                 )
             )
         ).alias("c"),
-    ).select(*groups, F.col("c.code").alias("code"), F.col("c.kind").alias("kind"))
+    ).select(*groups, "__n", F.col("c.code").alias("code"), F.col("c.kind").alias("kind"))
     dim = broadcast_if_small(places.select(F.col("location").alias("code")))
     counted = candidates.join(dim, "code", "left_semi").groupBy(*groups, "code").agg(
-        F.count_if(F.col("kind") == "six").alias("six_digit"),
-        F.count_if(F.col("kind") == "seven").alias("seven_digit"),
-        F.count_if(F.col("kind") == "float").alias("float_text"),
+        F.sum(F.when(F.col("kind") == "six", F.col("__n"))).alias("six_digit"),
+        F.sum(F.when(F.col("kind") == "seven", F.col("__n"))).alias("seven_digit"),
+        F.sum(F.when(F.col("kind") == "float", F.col("__n"))).alias("float_text"),
     )
-    totals = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows_total"))
+    totals = keyed.groupBy(*groups).agg(F.sum("__n").alias("rows_total"))
     codes = places.select(F.sort_array(F.collect_list("location"))).scalar()
     grid = totals.select(*groups, "rows_total", F.explode(codes).alias("code"))
     out = grid.join(counted, [*groups, "code"], "left")

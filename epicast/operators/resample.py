@@ -108,11 +108,20 @@ def series_summary(events: DataFrame, keys: list[str], day: str = "event_day") -
     without any dated row has weeks 0 and empty_weeks 0 and null weekly
     figures.
     """
-    counted = (
+    return summary_of_weeks(reports_by_week(events, keys, day), keys)
+
+
+def reports_by_week(events: DataFrame, keys: list[str], day: str = "event_day") -> DataFrame:
+    """``reports`` per series and week; undated events have a null week."""
+    return (
         events.select(*keys, week_ending(day).alias("week"))
         .groupBy(*keys, "week")
         .agg(F.count(F.lit(1)).alias("reports"))
     )
+
+
+def summary_of_weeks(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """The figures of ``series_summary`` from counts per series and week."""
     w = Window.partitionBy(*keys).orderBy("week")
     with_next = counted.withColumn("__next", F.lead("week").over(w))
     upto = F.coalesce(F.date_sub(F.col("__next"), 7), F.col("week"))

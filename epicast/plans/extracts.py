@@ -117,7 +117,4 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     years = listed.join(F.broadcast(per_year), "year", "left").select(
         "year", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     )
-    total = per_year.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).select(
-        F.lit(None).cast("int").alias("year"), "rows"
-    )
-    return years.unionByName(total)
+    return years.rollup("year").agg(F.sum("rows").alias("rows"))

@@ -11,7 +11,7 @@ from epicast.operators import forecasts as FC
 from epicast.operators.cleaning import attach_places, keep_places, select_extract, with_clean_key, with_event_week
 from epicast.operators.features import last_rows, series_window
 from epicast.operators.recursive import recursive_linear
-from epicast.operators.resample import weekly_counts as count_weeks
+from epicast.operators.resample import densify_weeks
 from epicast.plans.features import history_feature_table, place_curves
 from epicast.plans.surveillance import district_curve, weekly_actuals
 from epicast.plans.weather import weather_feature_table
@@ -59,14 +59,15 @@ def area_actuals(spark: SparkSession, data_dir: str, fc: DataFrame) -> DataFrame
     areas that forecasts name: single places, and whole districts for
     forecasts with null location.
 
-    One scan: each report is expanded to its candidate areas (its own place,
-    and its place's district), kept when a forecast names that area, and
-    counted per area and week.
+    One scan: reports are counted per place and week; each count then goes to
+    its candidate areas (the place itself and its district) and is added up
+    for those that a forecast names.
     """
     locations = read_locations(spark, data_dir)
     rows = with_event_week(with_clean_key(select_extract(read_notifications(spark, data_dir), C.DISEASE)))
-    rows = attach_places(rows.where(F.col("week").isNotNull()), locations, ["district"], how="left")
-    candidates = rows.select(
+    counts = rows.groupBy("clean_location", "week").agg(F.count(F.lit(1)).alias("cases"))
+    counts = attach_places(counts, locations, ["district"], how="left")
+    candidates = counts.select(
         F.explode(
             F.array_compact(
                 F.array(
@@ -75,11 +76,13 @@ def area_actuals(spark: SparkSession, data_dir: str, fc: DataFrame) -> DataFrame
                 )
             )
         ).alias("area"),
-        "event_day",
+        "week",
+        "cases",
     )
     wanted = fc.select(FC.area_key().alias("area")).distinct()
     kept = keep_places(candidates, wanted, key="area", place_key="area")
-    return count_weeks(kept, ["area"]).select("area", "week", F.col("cases").alias("actual"))
+    summed = kept.groupBy("area", "week").agg(F.sum("cases").alias("actual"))
+    return densify_weeks(summed, ["area"], {"actual": 0}).select("area", "week", "actual")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

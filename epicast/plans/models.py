@@ -17,6 +17,7 @@ from epicast.operators.features import calendar_columns, last_rows
 from epicast.operators.scoring import prediction_column, recursive_tree_forecast
 from epicast.plans.features import history_feature_table, history_feature_table_by_location, place_curves
 from epicast.plans.forecasts import with_errors
+from epicast.plans.surveillance import district_curve
 from epicast.plans.weather import weather_feature_table
 from epicast.sources.sinks import work_dir, write_table
 
@@ -169,9 +170,12 @@ def forecast_history(spark: SparkSession, data_dir: str, horizon: int = C.HORIZO
     fit_rows = ranked.where(F.col("__rn") <= F.floor(F.col("__n").cast("decimal(20,0)") * F.lit("0.9").cast("decimal(10,6)")))
     val_rows = ranked.where(F.col("__rn") > F.floor(F.col("__n").cast("decimal(20,0)") * F.lit("0.9").cast("decimal(10,6)")))
     fitted = _history_fit(spark, fit_rows.drop("__rn", "__n"), val_rows.drop("__rn", "__n"), "history_forecast")
-    series = feats.withColumn("__series", F.lit(C.WATCHED_DISTRICT))
+    # seeded from the dense series, which has eight weeks even where few feature rows remain
+    series = district_curve(spark, data_dir).where(F.col("week") < F.lit(C.FORECAST_CUTOFF))
+    series = series.withColumn("__series", F.lit(C.WATCHED_DISTRICT))
     seeds = last_rows(series.select("__series", "week", "cases"), ["__series"], C.SEED_WEEKS)
-    last = series.groupBy("__series").agg(F.max("week").alias("last_week"))
+    last = feats.agg(F.max("week").alias("last_week")).where("last_week is not null")
+    last = last.withColumn("__series", F.lit(C.WATCHED_DISTRICT))
     future = _history_future(last, ["__series"], horizon)
     out_cols = ["step", "week"] + HISTORY_FEATURES + ["prediction"]
     fc = recursive_tree_forecast(

@@ -19,7 +19,8 @@ from epicast.operators.cleaning import (
     with_event_week,
     keep_places,
 )
-from epicast.operators.resample import series_summary, weekly_counts as count_weeks
+from epicast.operators.resample import reports_by_week, series_summary, summary_of_weeks
+from epicast.operators.resample import weekly_counts as count_weeks
 from epicast.sources.tables import read_locations, read_notifications
 
 
@@ -114,8 +115,10 @@ def surveillance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures per watched place and one row (null location) for
     the whole district, history years."""
     rows = with_event_week(_rows(spark, data_dir, years=C.HISTORY_YEARS))
-    per_place = series_summary(rows.withColumnRenamed("clean_location", "series_location"), ["series_location"])
-    whole = series_summary(rows, [])
+    # the district adds up the counts of its places, so reports are read once
+    counted = reports_by_week(rows.withColumnRenamed("clean_location", "series_location"), ["series_location"])
+    per_place = summary_of_weeks(counted, ["series_location"])
+    whole = summary_of_weeks(counted.groupBy("week").agg(F.sum("reports").alias("reports")), [])
     cols = ["total_reports", "weeks", "empty_weeks", "weekly_mean", "peak", "peak_week"]
     return per_place.select(F.col("series_location").alias("location"), *cols).unionByName(
         whole.select(F.lit(None).cast("string").alias("location"), *cols)

@@ -76,8 +76,8 @@ def start_weekly_counts(
 ):
     """Starts running weekly counts per watched place and for the district.
 
-    The counts are a streaming aggregation over (place, week) with a
-    district rollup; its state lives in the checkpoint. No watermark is set,
+    The counts are a streaming aggregation over (place, week); its state lives
+    in the checkpoint, and readers add up the district. No watermark is set,
     so a late report still updates its week whenever it lands; the state
     holds one row per place and week, bounded by the calendar, not by the
     data. Changed counts of each micro-batch go to an upsert log.
@@ -85,8 +85,7 @@ def start_weekly_counts(
     stream = landing_stream(spark, landing, NOTIFICATION_SCHEMA, max_files_per_trigger)
     kept = _region_stream(stream, locations, district, disease)
     weeks = kept.select(F.col("__clean").alias("location"), week_ending(parse_event_day("event_date")).alias("week"))
-    weeks = weeks.where(F.col("week").isNotNull())
-    counts = weeks.rollup("week", "location").agg(F.count(F.lit(1)).alias("cases")).where(F.col("week").isNotNull())
+    counts = weeks.groupBy("week", "location").agg(F.count(F.lit(1)).alias("cases"))
     sink = UpsertLog(table, ["location", "week"])
     writer = (
         counts.select("location", "week", "cases")
@@ -99,7 +98,10 @@ def start_weekly_counts(
 
 
 def read_weekly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return UpsertLog(table, ["location", "week"]).read(spark, WEEKLY_SCHEMA)
+    """Current counts per place and week, and of the district with a null place."""
+    places = UpsertLog(table, ["location", "week"]).read(spark, WEEKLY_SCHEMA).where("week is not null")
+    areas = F.explode(F.array("location", F.lit(None).cast("string"))).alias("location")
+    return places.select(areas, "week", "cases").groupBy("location", "week").agg(F.sum("cases").alias("cases"))
 
 
 DAILY_SCHEMA = T.StructType(

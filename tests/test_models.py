@@ -205,3 +205,47 @@ def test_growth_schedule_refits_larger_and_keeps_the_same_curve(spark, small_dir
     whole = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/w", max_trees=40, patience=40, **kw)
     assert grown.curve == pytest.approx(whole.curve[: grown.grown], abs=1e-12)
     assert grown.best_trees == int(np.argmin(whole.curve[: grown.grown])) + 1
+
+
+def test_history_forecast_feeds_predictions_back(spark, small_dir, small_presets):
+    rows = sorted(PM.forecast_history(spark, small_dir).collect(), key=lambda r: r.week)
+    assert len(rows) == C.HORIZON
+    for earlier, later in zip(rows, rows[1:]):
+        assert later.week - earlier.week == dt.timedelta(days=7)
+        assert later.cases_lag1 == pytest.approx(earlier.prediction)
+    assert rows[0].cases_lag8 == rows[0].cases_lag8  # not NaN
+
+
+def test_backtests_use_the_weeks_they_promise(spark, small_dir, small_presets, monkeypatch):
+    trained = []
+    real = M.fit_boosted_trees
+
+    def spy(spark_, train, *args, **kwargs):
+        trained.append(train.select(F.max("week")).first()[0])
+        return real(spark_, train, *args, **kwargs)
+
+    monkeypatch.setattr(M, "fit_boosted_trees", spy)
+    gap = PM.backtest_gap(spark, small_dir).collect()
+    weather = PM.backtest_weather(spark, small_dir).collect()
+    assert trained[0] < C.GAP_SKIP_START and trained[1] < C.HOLDOUT_CUTOFF
+    for rows in (gap, weather):
+        assert rows and all(C.HOLDOUT_CUTOFF <= r.week < C.TEST_END and r.prediction >= 0 for r in rows)
+        assert rows[0].mae <= rows[0].rmse
+    known = {r.week: r.cases for r in gap}
+    assert all(known.get(r.week, r.cases) == r.cases for r in weather)
+
+
+def test_every_place_gets_its_own_forecast(spark, small_dir, small_presets):
+    rows = PM.forecast_by_location(spark, small_dir).collect()
+    steps = {}
+    for r in rows:
+        steps.setdefault(r.location, []).append(r.step)
+    assert steps and all(sorted(s) == list(range(1, C.HORIZON + 1)) for s in steps.values())
+    errors = PM.backtest_by_location(spark, small_dir).collect()
+    assert errors and all(r.mae <= r.rmse + 1e-12 for r in errors)
+
+
+def test_subsampled_fit_reports_every_tree(spark, small_dir, small_presets):
+    rows = sorted(PM.fit_subsampled(spark, small_dir).collect())
+    assert [r.trees for r in rows] == list(range(1, C.WEATHER_MODEL["max_trees"] + 1))
+    assert rows[-1].train_rmse < rows[0].train_rmse

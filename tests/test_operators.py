@@ -161,3 +161,27 @@ def test_latest_runs_is_order_free_and_idempotent(spark):
     assert [(r[4], r[5], r[7]) for r in once] == [(D(2024, 1, 7), None, 2), (D(2024, 1, 14), 4.0, 4)]
     current = FC.current_forecasts(runs.orderBy(F.desc("forecast_id"))).collect()
     assert [r.week for r in current] == [D(2024, 1, 14)]
+
+
+def test_updates_tell_inserted_replaced_and_kept_forecasts(spark):
+    schema = "model STRING, district STRING, location STRING, origin_week DATE, week DATE, prediction DOUBLE, created_at TIMESTAMP_NTZ, forecast_id LONG"
+    day, later = dt.date(2024, 1, 7), dt.date(2024, 1, 14)
+
+    def run(location, week, prediction, hour, number):
+        return ("m", "D", location, day, week, prediction, dt.datetime(2024, 1, 8, hour), number)
+
+    current = spark.createDataFrame([run(None, day, 1.0, 1, 1), run("a", day, 2.0, 5, 2), run("b", day, None, 1, 3)], schema)
+    new = spark.createDataFrame(
+        [run(None, day, 1.0, 2, 4), run("a", day, 9.0, 4, 5), run("b", day, 3.0, 1, 6), run("a", later, 4.0, 1, 7)], schema
+    )
+    merged = FC.merge_with_actions(current, new)
+    got = {(r.location, r.week): (r.prediction, r.forecast_id, r.action, r.previous_prediction) for r in merged.collect()}
+    assert got == {
+        (None, day): (1.0, 4, "replaced", 1.0),
+        ("a", day): (2.0, 2, "kept", 2.0),
+        ("b", day): (3.0, 6, "replaced", None),
+        ("a", later): (4.0, 7, "inserted", None),
+    }
+    again = FC.merge_with_actions(merged.select(*FC.RUN_COLUMNS), new)
+    assert {r.action for r in again.collect()} == {"kept"}
+    assert sorted(again.select("forecast_id").collect()) == sorted(merged.select("forecast_id").collect())
