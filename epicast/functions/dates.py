@@ -28,13 +28,11 @@ def _col(c: Column | str) -> Column:
 def parse_event_day(text: Column | str) -> Column:
     """DATE for strict ``yyyy-MM-dd`` / ``yyyyMMdd`` text, else null."""
     t = _col(text)
-    iso = t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    compact = t.rlike("^[0-9]{8}$")
-    day = (
-        F.when(iso, F.try_to_date(t, "yyyy-MM-dd"))
-        .when(compact, F.try_to_date(t, "yyyyMMdd"))
-    )
-    return F.when(F.year(day).between(MIN_VALID_YEAR, MAX_VALID_YEAR), day)
+    # the year is compared as text, since every use of the parsed day parses again
+    in_years = F.substring(t, 1, 4).between(str(MIN_VALID_YEAR), str(MAX_VALID_YEAR))
+    iso = t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & in_years
+    compact = t.rlike("^[0-9]{8}$") & in_years
+    return F.when(iso, F.try_to_date(t, "yyyy-MM-dd")).when(compact, F.try_to_date(t, "yyyyMMdd"))
 
 
 def parse_event_day_strict(text: Column | str) -> Column:
