@@ -119,6 +119,18 @@ def test_page_text_leaves_the_frame_out(spark):
     assert got == {i: f"Title {i}\n\nOne & two three\n\nFour" for i in range(6)} | {6: "Only text", 7: "", 8: ""}
 
 
+def page_texts(spark, pages):
+    pages = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+def test_pages_without_article_keep_their_text_beside_pages_with_one(spark):
+    article = "<body><div>All our sites</div><article><p>From our own staff</p><p>Report number {0} in full length</p></article></body>"
+    plain = "<body><div>All our sites</div><div><p>Plain page {0} in full length</p></div></body>"
+    got = page_texts(spark, [(article if i < 6 else plain).format(i) for i in range(8)])
+    assert got == {i: f"Report number {i} in full length" for i in range(6)} | {i: f"Plain page {i} in full length" for i in (6, 7)}
+
+
 def test_mix_meets_the_weights(spark):
     data = [(i, invented(i, 20), None, "big" if i % 10 else "small", 0.0) for i in range(3000)]
     docs = spark.createDataFrame(data, COLUMNS)
