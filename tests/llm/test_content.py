@@ -131,6 +131,12 @@ def test_pages_without_article_keep_their_text_beside_pages_with_one(spark):
     assert got == {i: f"Report number {i} in full length" for i in range(6)} | {i: f"Plain page {i} in full length" for i in (6, 7)}
 
 
+def test_only_repeated_blocks_belong_to_the_template(spark):
+    pages = [f"<body><p>From our own staff</p><p>First part of page {i}</p><p>Second part of page {i}</p></body>" for i in range(6)]
+    assert page_texts(spark, pages) == {i: f"First part of page {i}\n\nSecond part of page {i}" for i in range(6)}
+    assert set(page_texts(spark, ["<body><p>One page</p><p>copied often</p></body>"] * 6).values()) == {"One page\n\ncopied often"}
+
+
 def test_mix_meets_the_weights(spark):
     data = [(i, invented(i, 20), None, "big" if i % 10 else "small", 0.0) for i in range(3000)]
     docs = spark.createDataFrame(data, COLUMNS)
