@@ -55,6 +55,22 @@ def _principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh(matrix.reshape(size, size))[1][:, ::-1]
 
 
+def _blocks(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` with the ``block`` of each: longest vectors first, and about
+    ``BLOCK_ROWS`` rows in each.
+
+    Ranges of length differ in size where many vectors are equally long, so
+    every range is dealt out by a hash to as many blocks as its rows need.
+    """
+    ranges = max(1, count // BLOCK_ROWS)
+    edges = sorted(set(rows.approxQuantile("norm", [i / ranges for i in range(1, ranges)], 0.1 / ranges))) if ranges > 1 else []
+    shorter = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e < F.col("norm"))) if edges else F.lit(0)
+    rows = rows.withColumn("length", F.lit(len(edges)) - shorter)
+    parts = rows.groupBy("length").agg(F.greatest(F.round(F.count(F.lit(1)) / BLOCK_ROWS), F.lit(1)).cast("long").alias("parts"))
+    part = F.pmod(F.xxhash64("id", "vector"), F.col("parts"))
+    return rows.join(F.broadcast(parts), "length").withColumn("block", F.shiftleft(F.col("length").cast("long"), 32) + part)
+
+
 def _packed(rows: DataFrame, block: Column) -> DataFrame:
     """Rows of ``id`` and ``vector`` as one row per block, longest first."""
     items = F.sort_array(F.collect_list(F.struct("norm", "id", "vector")), asc=False)
@@ -115,11 +131,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     rows = rows.where(F.size("vector") == size)
     axes = _principal_axes(rows, size)
 
-    # blocks of about equal size by length; equal lengths are dealt out by id
-    blocks = max(1, usual["count"] // BLOCK_ROWS)
-    edges = rows.approxQuantile("norm", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
-    block = F.lit(blocks - 1) - (F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e < F.col("norm"))) if edges else F.lit(0))
-    candidates = saved(_packed(rows.withColumn("length", block), F.col("length")), "candidates")
+    candidates = saved(_packed(_blocks(rows, usual["count"]), F.col("block")), "candidates")
     asked = rows.where("query")
     groups = max(1, -(-asked.count() // BLOCK_ROWS))
     queries = saved(_packed(asked, F.pmod(F.xxhash64("id"), F.lit(groups))), "queries")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from epicast.llm import vector_search
 from epicast.llm.decontamination import benchmark_overlap, without_benchmark
 from epicast.llm.near_duplicates import near_duplicates, without_near_duplicates
 from epicast.llm.vector_search import nearest_vectors
@@ -77,3 +78,24 @@ def test_nearest_vectors_match_all_products(spark):
     got = nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 7)
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert nearest_vectors(vectors.where("false"), F.lit(True)).count() == 0
+
+
+def test_equal_vectors_are_dealt_to_blocks_of_bounded_size(spark, monkeypatch):
+    sizes = []
+
+    def saved(df, name):
+        table = write(df, name)
+        if name == "candidates":
+            sizes.extend(r.n for r in table.select(F.size("ids").alias("n")).collect())
+        return table
+
+    write = vector_search.saved
+    monkeypatch.setattr(vector_search, "saved", saved)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 50)
+    data = [(i, [3.0, 4.0] if i % 3 else [i / 100, 1.0]) for i in range(900)]
+    got = nearest_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, 3).collect()
+    assert sum(sizes) == 900 and max(sizes) <= 100
+    whole = np.floor(np.array([v for _, v in data]) * 64).astype(int)
+    scores = whole @ whole[1]
+    want = [k for k in np.lexsort((np.arange(900), -scores)) if k != 1][:3]
+    assert [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(n, k, scores[k]) for n, k in enumerate(want, 1)]
