@@ -137,6 +137,12 @@ def test_only_repeated_blocks_belong_to_the_template(spark):
     assert set(page_texts(spark, ["<body><p>One page</p><p>copied often</p></body>"] * 6).values()) == {"One page\n\ncopied often"}
 
 
+def test_marked_elements_of_an_article_go_only_with_the_template(spark):
+    page = "<article><h2 id='side-effects'>Effects {0}</h2><section id='related-work'><p>Work {0}</p></section>{1}<div class='related'><p>See page {2}</p></div></article>"
+    got = page_texts(spark, [page.format(i, "<div class='notice'>Only here</div>" if i == 3 else "", i + 1) for i in range(6)])
+    assert got == {i: f"Effects {i}\n\nWork {i}" + "\n\nOnly here" * (i == 3) for i in range(6)}
+
+
 def test_mix_meets_the_weights(spark):
     data = [(i, invented(i, 20), None, "big" if i % 10 else "small", 0.0) for i in range(3000)]
     docs = spark.createDataFrame(data, COLUMNS)
