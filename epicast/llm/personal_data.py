@@ -50,13 +50,23 @@ def _account_sum(match: Column) -> Column:
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
+# Length of an account number by the countries that use it.
+_ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{chars - 4}}}+" for chars, codes in _ACCOUNT_CHARS.items())
+# codes without a known length may have any
+_ACCOUNT += rf"|(?!{'|'.join(_ACCOUNT_CHARS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = [
     Kind("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.9, "mail|contact|write"),
     Kind("ip", "[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"), 0.6, "address|host|server|ip"),
     Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", lambda m: F.length(_digits(m)).between(14, 19) & F.call_function("luhn_check", _digits(m)), 0.8, "card|credit|visa|pay"),
     Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15), 0.7, "phone|tel|call|fax|mobile"),
-    Kind("iban", "[A-Z]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", lambda m: _account_sum(m) == 1, 0.9, "iban|account|bank"),
+    Kind("iban", "[A-Z]", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", lambda m: _account_sum(m) == 1, 0.9, "iban|account|bank"),
 ]
 BASE_KINDS = [kind.name for kind in KINDS[:4]]
 CONTEXT_CHARS = 40

@@ -103,6 +103,20 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [r.text for r in redact(docs).orderBy("doc_id").collect()][1 : len(ODD) + 1] == ODD
 
 
+def test_account_numbers_end_where_their_country_has_them_end(spark):
+    # published example numbers in made-up sentences
+    texts = {
+        "DE89370400440532013000 Please pay": "<iban> Please pay",
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF": "IBAN <iban> BIC COBADEFF",
+        "NO93 8601 1117 947 2 items": "<iban> 2 items",
+        "GB82WEST12345698765432 FR14 2004 1010 0505 0001 3M02 606 A": "<iban> <iban> A",
+        "MT84MALT011000012345MTLCAST001S OK": "<iban> OK",
+        "DE89370400440532013000X": "DE89370400440532013000X",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in redact(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_license_notices_stand_where_their_words_do(spark):
     texts = ["Licensed under CC-BY-NC 4.0. cc by", "All rights\n reserved; all all rights reserved", "GNU General Public License, version 3", "rights all reserved"]
     got = {r.doc_id: r for r in license_notices(spark.createDataFrame(rows(ODD + texts), COLUMNS)).collect()}
