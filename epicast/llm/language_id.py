@@ -169,7 +169,12 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
 
 
 def in_known_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all columns."""
+    """The rows of ``docs`` whose text has a language, with all columns.
+
+    Without labelled rows every text with letters counts as having one.
+    """
     ship_package(docs.sparkSession)
     samples = training_samples(labelled, id_col, text_col, lang_col)
+    if not samples:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return docs.where(language_of(F.col(text_col), samples)["lang"] != UNKNOWN)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from epicast.llm.language_id import identify_languages
+from epicast.llm.language_id import identify_languages, in_known_language
 from epicast.llm.language_model import score_texts
 from epicast.llm.license_scan import license_notices
 from epicast.llm.ngram_trie import Monotone
@@ -59,6 +59,11 @@ def test_languages_differ_by_their_letters(spark):
     assert {r.lang_pred for r in identify_languages(docs, learned.where("false")).collect()} == {"und"}
 
 
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame(list(enumerate(["Plain words", "été", None, "", " 12 !? "])), "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in in_known_language(docs, docs).collect()) == [0, 1]
+
+
 def test_toxicity_is_learned_from_positives_only(spark):
     # "vilest" and "vilely" are invented stand-ins for insults
     data = [(i, invented(i, 60) + (" vilest" if i % 8 == 0 else " vilely" if i % 8 == 4 else ""), None, None, 0.0) for i in range(400)]
