@@ -158,6 +158,9 @@ def near_duplicates(
     shingles = saved(
         texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "set_key long, shingles array<long>"), "shingles"
     )
+    # repeated rows give a set more than once, which would count its shingles twice
+    if shingles.groupBy("set_key").count().where("count > 1").take(1):
+        shingles = saved(shingles.dropDuplicates(["set_key"]), "shingles")
 
     signed = sets.select("set_key", "n_shingles", "bands", *_SIGNATURE)
     led = members.where("set_key != leader").select(F.col("set_key").alias("a"), F.col("leader").alias("b")).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from epicast.llm import near_duplicates as duplicates
 from epicast.llm import vector_search
 from epicast.llm.decontamination import benchmark_overlap, without_benchmark
 from epicast.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -51,6 +52,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_repeated_rows_count_their_shingles_once(spark, monkeypatch):
+    found = []
+
+    def able_members(*arguments):
+        found.append(arguments[2].groupBy("set_key").count().agg(F.max("count")).first()[0])
+        return able(*arguments)
+
+    able = duplicates._able_members
+    monkeypatch.setattr(duplicates, "_able_members", able_members)
+    docs = spark.createDataFrame(list(enumerate(copies(invented(1, 150), 12, 4))), "doc_id long, text string")
+    near_duplicates(docs.unionByName(docs)).count()
+    assert set(found) == {1}
+
+
 def test_benchmark_passages_are_found(spark):
     items = [(k, invented(500 + k, 20 + k)) for k in range(6)] + [(90, None), (91, "too short")]
     texts = ODD + [invented(3, 50) + "\n" + text.upper() + " " + invented(4, 50) for _, text in items[:6]] + [invented(5, 300)]
