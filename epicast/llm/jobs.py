@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder.
 
 Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables:
-``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
 ``benchmark`` (item_id, text).
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epicast.llm import quality_ranking
 from epicast.llm.decontamination import benchmark_overlap
+from epicast.llm.importance_resampling import resample
 from epicast.llm.language_id import identify_languages
 from epicast.llm.language_model import score_texts
 from epicast.llm.license_scan import BASE_NOTICES, license_notices
@@ -19,6 +21,7 @@ from epicast.llm.near_duplicates import near_duplicates
 from epicast.llm.page_text import main_text
 from epicast.llm.personal_data import BASE_KINDS, personal_data
 from epicast.llm.sampling import held_out
+from epicast.llm.source_divergence import source_divergence
 from epicast.llm.source_mixing import mixed, mixing_plan
 from epicast.llm.toxicity import score_toxicity, train
 from epicast.llm.vector_search import nearest_vectors
@@ -122,3 +125,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of nine tenths of them."""
     scored = score_texts(read(spark, data_dir, "documents"), ~held_out("doc_id", 10, 0))
     return scored.select("doc_id", F.coalesce(held_out("doc_id", 10, 0), F.lit(False)).alias("held_out"), *scored.columns[1:])
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    learned = ~held_out("doc_id", 3, 1)
+    scored = quality_ranking.score_quality(docs, quality_ranking.train(docs.where(learned), labels.where(learned)))
+    return scored.select("doc_id", F.coalesce(held_out("doc_id", 3, 1), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of every language differ, and by which terms."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark."""
+    return resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
