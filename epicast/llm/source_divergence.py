@@ -32,8 +32,10 @@ from epicast.session import ship_package
 
 SCALE = 1_000_000_000
 SMOOTHING = 5
-# Postings (a source's use of a term) of one block of terms.
-BLOCK_POSTINGS = 1 << 20
+# Postings (a source's use of a term) of one block of terms, if few sources
+# share it and at most. In between, a block has as many as it has pairs of
+# sources, so that its sums are no more rows than its postings.
+BLOCK_POSTINGS, MOST_POSTINGS = 1 << 16, 1 << 22
 
 _LETTER = np.zeros(256, bool)
 _LETTER[128:] = True
@@ -175,11 +177,12 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     lang_uses = uses.groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses"))
     kept = lang_uses.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("lang_uses").alias("lang_total"))
     lang, source = (F.coalesce(F.col(columns.get(f"{n}_col", n)).cast("string"), F.lit("")).alias(n) for n in ("lang", "source"))
-    groups = docs.select(lang, source).distinct().join(uses.groupBy("lang", "source").agg(F.sum("uses").alias("total")), ["lang", "source"], "left")
+    totals = uses.groupBy("lang", "source").agg(F.sum("uses").alias("total"), F.count(F.lit(1)).alias("postings"))
+    groups = docs.select(lang, source).distinct().join(totals.drop("postings"), ["lang", "source"], "left")
     groups = groups.join(kept, "lang", "left").fillna(0, ["total", "kept", "lang_total"])
     groups = groups.withColumn("peer", F.row_number().over(Window.partitionBy("lang").orderBy("source")))
-    # the number of blocks follows the postings of the language
-    blocks = uses.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / BLOCK_POSTINGS).cast("int").alias("blocks"))
+    size = F.greatest(F.lit(BLOCK_POSTINGS), F.least(F.count(F.lit(1)) * F.count(F.lit(1)), F.lit(MOST_POSTINGS)))
+    blocks = totals.groupBy("lang").agg(F.ceil(F.sum("postings") / size).cast("int").alias("blocks"))
     groups = saved(groups.join(blocks, "lang", "left").fillna(1, ["blocks"]), "source_groups")
     postings = uses.join(groups, ["lang", "source"]).withColumn("chance", _chance(F.col("uses")))
 
