@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epicast import config as C
 from epicast.operators import models as M
-from epicast.operators.scoring import prediction_column, recursive_tree_forecast
+from epicast.operators.scoring import prediction_column, recursive_tree_forecast, walk_horizon
 from epicast.plans import models as PM
 from epicast.plans.features import history_feature_table
 
@@ -249,3 +249,62 @@ def test_subsampled_fit_reports_every_tree(spark, small_dir, small_presets):
     rows = sorted(PM.fit_subsampled(spark, small_dir).collect())
     assert [r.trees for r in rows] == list(range(1, C.WEATHER_MODEL["max_trees"] + 1))
     assert rows[-1].train_rmse < rows[0].train_rmse
+
+
+class CountingModel:
+    """A linear stand-in for a tree ensemble that counts its calls."""
+
+    features = ["x", "cases_lag1", "cases_lag2", "cases_mean2"]
+    calls = 0
+
+    def predict(self, rows):
+        self.calls += 1
+        return rows @ np.array([1.0, 0.5, -0.25, 0.1])
+
+
+def walked_alone(model, history, future):
+    """One series, one week at a time."""
+    known, out = list(history), []
+    for x in future:
+        row = [x, known[-1], known[-2] if len(known) > 1 else np.nan, (known[-2] + known[-1]) / 2 if len(known) > 1 else np.nan]
+        p = float(np.array(row) @ np.array([1.0, 0.5, -0.25, 0.1]))
+        out.append(0.0 if np.isnan(p) else max(0.0, p))
+        known.append(out[-1])
+    return out
+
+
+@pytest.mark.parametrize("places", [1, 40])
+def test_a_block_of_series_calls_the_model_once_a_step(places):
+    rng = np.random.default_rng(places)
+    history, horizons = rng.uniform(0, 9, (places, 2)), rng.integers(0, 12, places)
+    history[0, 0], horizons[0] = np.nan, 12
+    features = np.full((horizons.sum(), 4), np.nan)
+    features[:, 0] = rng.normal(size=len(features))
+    bounds = np.concatenate([[0], np.cumsum(horizons)])
+    model = CountingModel()
+    got = walk_horizon(model, history, features.copy(), bounds, {1: 1, 2: 2}, {2: 3})
+    assert model.calls == 12
+    want = [walked_alone(model, h[~np.isnan(h)], features[a:b, 0]) for h, a, b in zip(history, bounds, bounds[1:])]
+    assert got == pytest.approx(np.concatenate(want))
+
+
+def test_forecasts_do_not_depend_on_the_other_series(spark, small_dir, scratch_dir):
+    feats, _, fitted = _fit(spark, small_dir, scratch_dir)
+    kept, weeks = fitted.kept(), [dt.date(2024, 1, 7) + dt.timedelta(days=7 * i) for i in range(6)]
+    from epicast.operators.features import calendar_columns
+
+    def forecast(names):
+        # series "b" has a short history, "c" a short horizon, "d" no future and "e" no past
+        seeds = [(n, weeks[0] - dt.timedelta(days=7 * k), float(ord(n) % 7 + k)) for n in names if n != "e" for k in range(1, 4 if n == "b" else 10)]
+        future = [(n, i + 1, w) for n in names if n != "d" for i, w in enumerate(weeks[: 2 if n == "c" else 6])]
+        future = spark.createDataFrame(future, "s STRING, step INT, week DATE").select("s", "step", "week", *calendar_columns("week", with_month=True))
+        seeds = spark.createDataFrame(seeds, "s STRING, week DATE, cases DOUBLE")
+        out = ["step", "week", *PM.HISTORY_FEATURES, "prediction"]
+        return {(r.s, r.step): str(r) for r in recursive_tree_forecast(spark, seeds, future, ["s"], kept, [1, 2, 3, 4, 8], [4, 8], out).collect()}
+
+    together = forecast("abcde")
+    assert len(together) == 6 + 6 + 2 + 6
+    alone = {}
+    for name in "abc":
+        alone |= forecast(name)
+    assert alone == {k: v for k, v in together.items() if k[0] in "abc"}
