@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epicast.functions.dates import parse_event_day, week_ending
 from epicast.functions.keys import clean_key
-from epicast.operators.joins import broadcast_if_small
+from epicast.operators.joins import join_dimension
 
 
 def with_clean_key(df: DataFrame, key: str = "location", out: str = "clean_location") -> DataFrame:
@@ -32,8 +32,7 @@ def keep_places(
 ) -> DataFrame:
     """Keeps rows whose ``key`` is one of ``places`` (a semi-join; repeated
     place rows do not repeat data rows)."""
-    dim = broadcast_if_small(places.select(F.col(place_key).alias("__place")))
-    return df.join(dim, df[key] == dim["__place"], "left_semi")
+    return join_dimension(df, places.select(F.col(place_key).alias("__place")), key, "__place", "left_semi")
 
 
 def attach_places(
@@ -44,20 +43,15 @@ def attach_places(
     how: str = "inner",
 ) -> DataFrame:
     """Adds location columns (e.g. ``district``) by exact code."""
-    dim = broadcast_if_small(
-        locations.select(F.col("location").alias("__place"), *columns)
-    )
-    return df.join(dim, df[key] == dim["__place"], how).drop("__place")
+    dim = locations.select(F.col("location").alias("__place"), *columns)
+    return join_dimension(df, dim, key, "__place", how).drop("__place")
 
 
 def clean_notifications(notifications: DataFrame, locations: DataFrame) -> DataFrame:
     """Every notification with its clean key, whether it is a known place,
     its parsed event day and week label; input columns are unchanged."""
-    known = broadcast_if_small(
-        locations.select(F.col("location").alias("__place"), F.lit(True).alias("__known"))
-    )
-    df = with_clean_key(notifications)
-    df = df.join(known, df["clean_location"] == known["__place"], "left")
+    known = locations.select(F.col("location").alias("__place"), F.lit(True).alias("__known"))
+    df = join_dimension(with_clean_key(notifications), known, "clean_location", "__place", "left")
     df = df.withColumn("known", F.coalesce(F.col("__known"), F.lit(False))).drop("__place", "__known")
     return with_event_week(df)
 

@@ -19,3 +19,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key is hot from this share of all rows on, so there are few such keys.
+HOT_SHARE = 1 / 64
+
+
+def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str, how: str = "inner") -> DataFrame:
+    """Joins rows to a dimension, which has one row for each ``dim_key``.
+
+    ``how`` is ``inner``, ``left`` or ``left_semi``. A small dimension is
+    broadcast. Beyond that the join shuffles, which would bring all rows of a
+    hot key into one task; the few hot keys are therefore looked up in a
+    broadcast part of the dimension, and rows without a key stay where they are.
+    """
+    if dim.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return df.join(F.broadcast(dim), df[key] == dim[dim_key], how)
+    counts = df.groupBy(F.col(key).alias("key")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    hot = [r["key"] for r in counts.where(F.col("key").isNotNull() & (F.col("count") > total * HOT_SHARE)).collect()]
+    apart = F.col(key).isNull() | F.col(key).isin(hot)
+    few = dim.where(F.col(dim_key).isin(hot))
+    busy = df.where(apart).join(F.broadcast(few), F.col(key) == F.col(dim_key), how)
+    return busy.unionByName(df.where(~apart).join(dim, F.col(key) == F.col(dim_key), how))

@@ -8,23 +8,30 @@ table serves three purposes: scoring a *prefix* of the trees (the early
 stopped model), scoring inside pandas UDFs for recursive forecasts, and
 counting splits per feature.
 
-Model parity with other boosting libraries is not a goal: MLlib gives the
-first tree weight 1.0 and the later ones the learning rate.
+MLlib gives the first tree of a fit weight 1.0 and only the later ones the
+learning rate. Here that first tree is made to be a constant, the mean of the
+target, so that every other tree has the learning rate as its weight. It also
+makes fits resumable: trees fitted on what earlier trees leave over continue
+them, and growing a model further never fits a tree twice.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import threading
 import uuid
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epicast.session import ship_package
+
 
 @dataclass
 class TreeEnsemble:
@@ -39,6 +46,7 @@ class TreeEnsemble:
     leaf: np.ndarray  # bool [trees, nodes]
     weights: np.ndarray  # float64 [trees]
     depth: int
+    base: float = 0.0  # prediction without any tree
 
     @property
     def n_trees(self) -> int:
@@ -55,6 +63,7 @@ class TreeEnsemble:
             self.leaf[:n],
             self.weights[:n],
             self.depth,
+            self.base,
         )
 
     def leaf_values(self, x: np.ndarray) -> np.ndarray:
@@ -73,11 +82,11 @@ class TreeEnsemble:
         return self.value[trees, node]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.leaf_values(x) @ self.weights
+        return self.base + self.leaf_values(x) @ self.weights
 
     def staged_predict(self, x: np.ndarray) -> np.ndarray:
         """Prediction of every prefix of trees: [rows, trees]."""
-        return np.cumsum(self.leaf_values(x) * self.weights[None, :], axis=1)
+        return self.base + np.cumsum(self.leaf_values(x) * self.weights[None, :], axis=1)
 
 
 @dataclass
@@ -87,7 +96,6 @@ class FittedTrees:
     curve: list[float] | None = None  # validation RMSE of the first 1..grown trees
     best_trees: int | None = None
     grown: int | None = None
-    model: object | None = None  # the MLlib model, for transform-based scoring
 
     def kept(self) -> TreeEnsemble:
         return self.ensemble.prefix(self.best_trees or self.ensemble.n_trees)
@@ -113,7 +121,7 @@ def _node_table(spark: SparkSession, model, path: str) -> DataFrame:
     )
 
 
-def _ensemble(node_rows, features: list[str], weights: list[float], depth: int) -> TreeEnsemble:
+def _ensemble(node_rows, features: list[str], weights: list[float], depth: int, base: float = 0.0) -> TreeEnsemble:
     trees = len(weights)
     width = max(r["id"] for r in node_rows) + 1
     feat = np.full((trees, width), -1, dtype=np.int32)
@@ -127,11 +135,13 @@ def _ensemble(node_rows, features: list[str], weights: list[float], depth: int)
         value[t, i] = r["prediction"]
         if r["left"] >= 0:
             leaf[t, i] = False
-            feat[t, i] = r["feature"]
-            thr[t, i] = r["threshold"]
+            # a split by an anchor column sends every real row to the right
+            real = r["feature"] < len(features)
+            feat[t, i] = r["feature"] if real else 0
+            thr[t, i] = r["threshold"] if real else -np.inf
             left[t, i] = r["left"]
             right[t, i] = r["right"]
-    return TreeEnsemble(features, feat, thr, left, right, value, leaf, np.asarray(weights, dtype=np.float64), depth)
+    return TreeEnsemble(features, feat, thr, left, right, value, leaf, np.asarray(weights, dtype=np.float64), depth, base)
 
 
 def patience_stop(curve: list[float], patience: int | None) -> tuple[int, int]:
@@ -243,56 +253,124 @@ def fit_boosted_trees(
         return fitted
 
 
-def _deterministic(params: dict) -> bool:
-    return params["row_fraction"] >= 1.0 and params["feature_fraction"] is None
-
+# Trees added at once to a model that stops early, in multiples of its patience.
+GROWTH = 2
 
-# Size factor between successive fits of a patience-stopped model.
-GROWTH = 2.5
+# Weight of the anchor rows beside the 1.0 of real rows, and the rows that
+# MLlib looks at to choose its split candidates.
+_ANCHOR_WEIGHT, _SPLIT_ROWS = 1e-6, 10_000
 
 
 def _fit(spark, train, features, label, model_dir, validation, patience, params) -> FittedTrees:
-    """Fits, then truncates by patience on the validation curve.
-
-    Without row or feature sampling a boosted fit is deterministic, so the
-    first K trees of a K-tree fit are the first K trees of any longer fit.
-    With patience the fit therefore starts at ``4 * patience`` trees and
-    is kept as soon as patience runs out inside it; otherwise it is refitted
-    ``GROWTH`` times larger, up to ``max_trees``. The result is the same
-    model as one fit of ``max_trees`` trees, while a short best prefix costs
-    a short fit (measured stops at 51, 116, 215, 366 and 981 trees).
+    """Grows the model in steps and keeps the best prefix of its trees.
+
+    With patience, ``GROWTH`` times that many trees are added at a time, on
+    what the trees at hand leave over of the target, until patience runs out.
+    Without row or feature sampling the result is the same as that of a single
+    fit of ``max_trees`` trees.
     """
-    data = _sized(assemble(train, features).select("features_vec", F.col(label).cast("double").alias("label")))
-    vdata = None
+    data = _sized(train.select(*features, F.col(label).cast("double").alias("__label")))
+    rows, mean, spread = data.agg(F.count(F.lit(1)), F.avg("__label"), F.stddev_pop("__label")).first()
+    held = None
     if validation is not None:
-        vdata = assemble(validation, features).select("features_vec", F.col(label).cast("double").alias("label")).persist()
+        held = validation.select(*features, F.col(label).cast("double").alias("__label")).persist()
     max_trees = params["max_trees"]
-    if vdata is not None and patience is not None and _deterministic(params):
-        size = min(max_trees, 4 * patience)
-    else:
-        size = max_trees
-    while True:
-        model = _gbt(params, size).fit(data)
-        curve = None
-        if vdata is not None:
-            curve = [float(np.sqrt(v)) for v in model.evaluateEachIteration(vdata, "squared")]
-            best, grown = patience_stop(curve, patience)
-            stopped = patience is not None and best + patience <= len(curve)
-            if not stopped and size < max_trees:
-                size = min(max_trees, int(size * GROWTH))
-                continue
-        break
+    size = max_trees if held is None or patience is None else GROWTH * patience
+    anchors = _anchors(data, features, rows, mean, spread, params)
+    ensemble, tables, curve, best, grown = None, [], None, None, 0
+    while grown < max_trees:
+        step = min(size, max_trees - grown)
+        left_over = F.col("__label") - (F.lit(mean) if ensemble is None else _raw_prediction(spark, ensemble))
+        sampled = params["row_fraction"] < 1.0 or params["feature_fraction"] is not None
+        model = _gbt(params, step + 1, params["seed"] + (grown if sampled else 0)).fit(anchors(left_over))
+        nodes = _node_table(spark, model, f"{model_dir}/gbt-{uuid.uuid4().hex}").where("tree > 0")
+        tables.append(nodes.withColumn("tree", F.col("tree") + (grown - 1)))
+        grown += step
+        found = [r for table in tables for r in table.collect()]  # the model itself: trees x nodes, independent of data size
+        ensemble = _ensemble(found, list(features), [params["step_size"]] * grown, params["max_depth"], mean)
+        if held is not None:
+            curve = staged_rmse(spark, held, ensemble, "__label")
+            best, stop = patience_stop(curve, patience)
+            if patience is not None and best + patience <= len(curve):
+                curve = curve[:stop]
+                break
     data.unpersist()
-    if vdata is not None:
-        vdata.unpersist()
-    path = f"{model_dir}/gbt-{uuid.uuid4().hex}"
-    nodes = _node_table(spark, model, path)
-    rows = nodes.collect()  # the model itself: trees x nodes, independent of data size
-    ens = _ensemble(rows, list(features), list(model.treeWeights), params["max_depth"])
-    fitted = FittedTrees(ens, nodes, model=model)
-    if curve is not None:
-        fitted.curve, fitted.best_trees, fitted.grown = curve[:grown], best, grown
-    return fitted
+    if held is not None:
+        held.unpersist()
+    table = tables[0]
+    for more in tables[1:]:
+        table = table.unionByName(more)
+    return FittedTrees(ensemble, table, curve, best, len(curve) if curve else None)
+
+
+def _anchors(data: DataFrame, features: list[str], rows: int, mean: float, spread: float, params: dict):
+    """A function from the target column to MLlib's input, in which the first
+    tree of a fit is a constant for all real rows.
+
+    The input has a few more rows, the anchors, which a column of their own
+    tells apart. Their targets are so large that the first tree spends each of
+    its levels on splitting one of them off, and so cannot split real rows.
+    That tree fits the anchors exactly, which leaves later trees nothing of
+    them, and their weight is too small to move any mean. Anchors lie below
+    the real rows in their column: MLlib adds up the lower side of a split and
+    gets the upper one as the rest, which would be inexact for such weights.
+    There are enough anchor columns and copies for sampling not to miss them.
+    """
+    depth, fraction = params["max_depth"], params["feature_fraction"]
+    columns = 1
+    while fraction and columns <= (total := len(features) + columns) - math.ceil(fraction * total):
+        columns += 1
+    seen = min(params["row_fraction"], _SPLIT_ROWS / max(rows, 1))
+    copies = 1 if seen >= 1 else math.ceil(math.log(1e-10) / math.log(1 - seen))
+    high = abs(mean or 0.0) + 1 + 100 * (spread or 0.0) * math.sqrt(rows * copies / _ANCHOR_WEIGHT)
+    names = [f"__anchor{k}" for k in range(columns)]
+    number = F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("__number")
+    added = data.limit(1).select(*features, number).select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("__copy"))
+    added = added.select(
+        *features, *[(-F.col("__number")).cast("double").alias(n) for n in names],
+        (F.lit(high) * F.pow(F.lit(10.0), F.col("__number"))).alias("label"), F.lit(_ANCHOR_WEIGHT / copies).alias("weight"),
+    )
+
+    def with_target(target) -> DataFrame:
+        real = data.select(*features, *[F.lit(0.0).alias(n) for n in names], target.alias("label"), F.lit(1.0).alias("weight"))
+        both = assemble(real.unionByName(added), [*features, *names]).select("features_vec", "label", "weight")
+        return both.coalesce(data.rdd.getNumPartitions())
+
+    return with_target
+
+
+def _raw_prediction(spark: SparkSession, ensemble: TreeEnsemble):
+    """Prediction of the ensemble as it is, not floored."""
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(ensemble)
+
+    @F.pandas_udf("double")
+    def score(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(bc.value.predict(rows.to_numpy(dtype=np.float64)))
+
+    return score(F.struct(*[F.col(c).cast("double").alias(c) for c in ensemble.features]))
+
+
+def staged_rmse(spark: SparkSession, rows: DataFrame, ensemble: TreeEnsemble, label: str) -> list[float]:
+    """RMSE over ``rows`` of the first 1, 2, ... trees of the ensemble.
+
+    Squared errors are added up in the tasks, so one number for each tree and
+    task comes together; empty without rows.
+    """
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(ensemble)
+    features = ensemble.features
+
+    def partial(batches):
+        total, n = np.zeros(bc.value.n_trees), 0
+        for pdf in batches:
+            staged = bc.value.staged_predict(pdf[features].to_numpy(dtype=np.float64))
+            total += ((staged - pdf[label].to_numpy(dtype=np.float64)[:, None]) ** 2).sum(axis=0)
+            n += len(pdf)
+        yield pd.DataFrame({"tree": np.arange(len(total)), "sse": total, "n": n})
+
+    sums = rows.select(*features, label).mapInPandas(partial, "tree long, sse double, n long").groupBy("tree").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
+    return [math.sqrt(r["sse"] / r["n"]) for r in sums.orderBy("tree").collect() if r["n"]]
 
 
 # Training rows per partition. A boosted fit runs a few jobs per tree level:
@@ -318,14 +396,15 @@ def _sized(df: DataFrame) -> DataFrame:
     return sized
 
 
-def _gbt(params: dict, trees: int) -> GBTRegressor:
+def _gbt(params: dict, trees: int, seed: int) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features_vec",
         labelCol="label",
+        weightCol="weight",
         maxIter=trees,
         stepSize=params["step_size"],
         maxDepth=params["max_depth"],
-        seed=params["seed"],
+        seed=seed,
         subsamplingRate=params["row_fraction"],
         featureSubsetStrategy="all" if params["feature_fraction"] is None else str(params["feature_fraction"]),
         cacheNodeIds=False,
@@ -340,7 +419,7 @@ def save_kept(spark: SparkSession, fitted: FittedTrees, path: str) -> None:
     weights = spark.createDataFrame(
         [(i, float(w)) for i, w in enumerate(fitted.ensemble.weights[:kept])], "tree INT, weight DOUBLE"
     )
-    nodes = fitted.node_table.where(F.col("tree") < kept).join(weights, "tree")
+    nodes = fitted.node_table.where(F.col("tree") < kept).join(weights, "tree").withColumn("base", F.lit(fitted.ensemble.base))
     nodes.write.parquet(path)
 
 
@@ -348,14 +427,15 @@ def load_ensemble(spark: SparkSession, path: str, features: list[str], depth: in
     """Reads an ensemble written by ``save_kept``."""
     rows = spark.read.parquet(path).collect()  # the model: trees x nodes
     weights = {r["tree"]: r["weight"] for r in rows}
-    return _ensemble(rows, features, [weights[t] for t in sorted(weights)], depth)
+    return _ensemble(rows, features, [weights[t] for t in sorted(weights)], depth, rows[0]["base"])
 
 
 def feature_usage(fitted: FittedTrees, trees: int) -> DataFrame:
     """Per feature index over the first ``trees`` trees: number of split
     nodes and the normalised gain importance (gain times node count,
     summed, divided by the total), computed on the node table by Spark."""
-    internal = fitted.node_table.where((F.col("left") >= 0) & (F.col("tree") < trees))
+    real = F.col("feature") < len(fitted.ensemble.features)
+    internal = fitted.node_table.where((F.col("left") >= 0) & (F.col("tree") < trees) & real)
     per = internal.groupBy("feature").agg(
         F.count(F.lit(1)).alias("splits"), F.sum(F.col("gain") * F.col("count")).alias("weighted_gain")
     )

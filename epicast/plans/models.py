@@ -109,7 +109,8 @@ def fit_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     subsampled trees on weeks before 2024)."""
     feats, features, fitted = _weather(spark, data_dir)
     train = feats.where(F.col("week") < F.lit(C.FORECAST_CUTOFF))
-    return _staged_rmse(spark, train, fitted.ensemble, "train_rmse")
+    errors = M.staged_rmse(spark, train, fitted.ensemble, "cases")
+    return spark.createDataFrame(list(enumerate(errors, 1)), "trees INT, train_rmse DOUBLE")
 
 
 def backtest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,32 +122,6 @@ def backtest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_errors(test.select("week", "cases", prediction_column(spark, fitted.ensemble).alias("prediction")))
 
 
-def _staged_rmse(spark: SparkSession, df: DataFrame, ensemble: M.TreeEnsemble, name: str) -> DataFrame:
-    """RMSE of every prefix of trees over ``df``, accumulated per task and
-    summed by Spark: one row per tree count."""
-    import numpy as np
-    import pandas as pd
-
-    from epicast.session import ship_package
-
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(ensemble)
-    feats = ensemble.features
-
-    def partial(batches):
-        total = None
-        for pdf in batches:
-            staged = bc.value.staged_predict(pdf[feats].to_numpy(dtype=np.float64))
-            err = ((staged - pdf["cases"].to_numpy(dtype=np.float64)[:, None]) ** 2).sum(axis=0)
-            total = err if total is None else total + err
-        if total is not None:
-            yield pd.DataFrame({"trees": np.arange(1, len(total) + 1, dtype=np.int32), "sse": total})
-
-    rows = df.select(*feats, "cases").mapInPandas(partial, "trees INT, sse DOUBLE")
-    n = df.select(F.count(F.lit(1))).scalar()
-    return rows.groupBy("trees").agg(F.sqrt(F.sum("sse") / n).alias(name))
-
-
 def _history_future(last: DataFrame, keys: list[str], horizon: int) -> DataFrame:
     steps = last.select(*keys, "last_week", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     return steps.select(

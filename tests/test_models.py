@@ -45,15 +45,38 @@ def test_patience_stop():
     assert M.patience_stop([2.0, 2.0, 2.0], 1) == (1, 2)
 
 
+PARAMS = dict(step_size=0.1, max_depth=3, seed=42, row_fraction=1.0, feature_fraction=None)
+
+
+def _mllib_fit(spark, rows, features, params, trees=6):
+    """MLlib's model of ``rows`` (with ``cases``) and the input it was given."""
+    rows = rows.select(*features, F.col("cases").cast("double").alias("__label")).persist()
+    n, mean, spread = rows.agg(F.count(F.lit(1)), F.avg("__label"), F.stddev_pop("__label")).first()
+    data = M._anchors(rows, features, n, mean, spread, params)(F.col("__label")).persist()
+    return M._gbt(params, trees, params["seed"]).fit(data), data.where("weight = 1"), mean
+
+
 def test_node_table_scorer_equals_transform(spark, small_dir, scratch_dir):
-    feats, _, fitted = _fit(spark, small_dir, scratch_dir, validation=False)
-    assembled = M.assemble(feats, PM.HISTORY_FEATURES)
-    mllib = [r.prediction for r in fitted.model.transform(assembled).orderBy("week").select("prediction").collect()]
-    x = np.array([[r[c] for c in PM.HISTORY_FEATURES] for r in feats.orderBy("week").collect()])
-    ours = fitted.ensemble.predict(x)
-    assert np.allclose(ours, mllib, atol=1e-9)
-    staged = fitted.ensemble.staged_predict(x)
-    assert np.allclose(staged[:, -1], ours)
+    feats = history_feature_table(spark, small_dir)
+    model, data, _ = _mllib_fit(spark, feats, PM.HISTORY_FEATURES, PARAMS)
+    mllib = [r.prediction for r in model.transform(data).collect()]
+    x = np.array([r.features_vec.toArray()[: len(PM.HISTORY_FEATURES)] for r in data.collect()])
+    nodes = M._node_table(spark, model, f"{scratch_dir}/nodes").collect()
+    ours = M._ensemble(nodes, PM.HISTORY_FEATURES, list(model.treeWeights), 3)
+    assert np.allclose(ours.predict(x), mllib, atol=1e-9)
+    assert np.allclose(ours.staged_predict(x)[:, -1], ours.predict(x))
+
+
+@pytest.mark.parametrize("rows, row_fraction, feature_fraction", [(300, 1.0, None), (300, 0.8, 0.8), (30_000, 1.0, None), (30_000, 0.5, 0.4)])
+def test_first_tree_is_the_mean_of_the_target(spark, rows, row_fraction, feature_fraction):
+    table = spark.range(rows).select(*[(F.xxhash64("id", F.lit(k)) % 1000 / 10).alias(f"x{k}") for k in range(6)])
+    table = table.withColumn("cases", F.abs("x0") * 3 + F.when(F.col("x1") > 0, 500).otherwise(0))
+    params = PARAMS | dict(row_fraction=row_fraction, feature_fraction=feature_fraction, max_depth=5)
+    model, data, mean = _mllib_fit(spark, table, [f"x{k}" for k in range(6)], params, trees=2)
+    (first,) = {r.prediction for r in model.trees[0].transform(data).select("prediction").distinct().collect()}
+    # a sample of the rows has a mean of its own
+    assert first == pytest.approx(mean, rel=1e-9 if row_fraction == 1 else 0.1)
+    assert model.trees[1].transform(data).select("prediction").distinct().count() > 8
 
 
 def test_validation_curve_matches_prefix_scores(spark, small_dir, scratch_dir):
@@ -137,28 +160,43 @@ def test_feature_importance_laws(spark, small_dir, small_presets):
         assert len({r.feature for r in mine}) == k
 
 
-def test_shorter_fit_is_a_prefix_of_a_longer_fit(spark, small_dir, scratch_dir):
+def test_resumed_fit_equals_a_single_one(spark, small_dir, scratch_dir, monkeypatch):
     feats = history_feature_table(spark, small_dir)
-    params = dict(step_size=0.1, max_depth=3, seed=42, row_fraction=1.0, feature_fraction=None)
-    data = M.assemble(feats, PM.HISTORY_FEATURES).select("features_vec", F.col("cases").cast("double").alias("label"))
-    short = M._gbt(params, 5).fit(data)
-    long = M._gbt(params, 9).fit(data)
-    x = np.array([[r[c] for c in PM.HISTORY_FEATURES] for r in feats.collect()])
-    a = M._ensemble(M._node_table(spark, short, f"{scratch_dir}/a").collect(), PM.HISTORY_FEATURES, list(short.treeWeights), 3)
-    b = M._ensemble(M._node_table(spark, long, f"{scratch_dir}/b").collect(), PM.HISTORY_FEATURES, list(long.treeWeights), 3)
-    assert np.allclose(a.staged_predict(x), b.staged_predict(x)[:, :5], atol=1e-12)
+    train = feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF))
+    sizes = []
+    real = M._gbt
 
+    def spy(params, trees, seed):
+        sizes.append(trees)
+        return real(params, trees, seed)
 
-def test_chunked_growth_equals_one_long_fit(spark, small_dir, scratch_dir):
+    monkeypatch.setattr(M, "_gbt", spy)
+    # Scored on its own training rows the curve keeps falling, so patience
+    # does not run out and the model grows to its full size.
+    kw = dict(max_trees=20, step_size=0.05, max_depth=3, seed=7, validation=train)
+    resumed = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/c", patience=4, **kw)
+    # every fit has one constant tree beside its own; no tree is fitted twice
+    assert sizes == [9, 9, 5]
+    whole = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/w", patience=20, **kw)
+    assert sizes == [9, 9, 5, 21]
+    assert resumed.grown == whole.grown == 20 and resumed.curve == pytest.approx(whole.curve, rel=1e-6)
+    # splits that part the training rows alike may differ between them
+    x = np.array([[r[c] for c in PM.HISTORY_FEATURES] for r in train.collect()])
+    assert np.allclose(resumed.ensemble.staged_predict(x), whole.ensemble.staged_predict(x), rtol=1e-6)
+    assert set(resumed.ensemble.weights) == {0.05}
+    # plain boosting: each tree moves the mean of its leaf's rows towards their targets
+    assert resumed.ensemble.base == pytest.approx(train.agg(F.avg("cases")).first()[0])
+
+
+def test_growth_stops_when_patience_runs_out(spark, small_dir, scratch_dir):
     feats = history_feature_table(spark, small_dir)
     train = feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF))
     test = feats.where(F.col("week") >= F.lit(C.HOLDOUT_CUTOFF))
-    kw = dict(step_size=0.3, max_depth=3, seed=7, validation=test)
-    chunked = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/c", max_trees=40, patience=2, **kw)
-    whole = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/w", max_trees=40, patience=40, **kw)
-    n = chunked.grown
-    assert chunked.curve == pytest.approx(whole.curve[:n], abs=1e-12)
-    assert chunked.best_trees == int(np.argmin(whole.curve[:n])) + 1
+    kw = dict(max_trees=40, step_size=0.5, max_depth=3, seed=7, validation=test)
+    short = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/s", patience=2, **kw)
+    whole = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/l", patience=40, **kw)
+    assert short.ensemble.n_trees < 40 and short.grown == short.best_trees + 2
+    assert short.curve == pytest.approx(whole.curve[: short.grown], rel=1e-6)
 
 
 def test_saved_kept_model_scores_like_the_prefix(spark, small_dir, scratch_dir):
@@ -186,27 +224,6 @@ def test_fit_key_follows_input_files(spark, scratch_dir):
     assert first != M._fingerprint(spark, [spark.read.parquet(path), None], params)
 
 
-def test_growth_schedule_refits_larger_and_keeps_the_same_curve(spark, small_dir, scratch_dir, monkeypatch):
-    feats = history_feature_table(spark, small_dir)
-    train = feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF))
-    sizes = []
-    real = M._gbt
-
-    def spy(params, trees):
-        sizes.append(trees)
-        return real(params, trees)
-
-    monkeypatch.setattr(M, "_gbt", spy)
-    # Scored on its own training rows the curve keeps falling, so patience
-    # does not run out and every size of the schedule is fitted.
-    kw = dict(step_size=0.05, max_depth=2, seed=11, validation=train)
-    grown = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/g", max_trees=40, patience=3, **kw)
-    assert sizes == [12, 30, 40]
-    whole = M.fit_boosted_trees(spark, train, PM.HISTORY_FEATURES, "cases", f"{scratch_dir}/w", max_trees=40, patience=40, **kw)
-    assert grown.curve == pytest.approx(whole.curve[: grown.grown], abs=1e-12)
-    assert grown.best_trees == int(np.argmin(whole.curve[: grown.grown])) + 1
-
-
 def test_history_forecast_feeds_predictions_back(spark, small_dir, small_presets):
     rows = sorted(PM.forecast_history(spark, small_dir).collect(), key=lambda r: r.week)
     assert len(rows) == C.HORIZON

@@ -185,3 +185,26 @@ def test_updates_tell_inserted_replaced_and_kept_forecasts(spark):
     again = FC.merge_with_actions(merged.select(*FC.RUN_COLUMNS), new)
     assert {r.action for r in again.collect()} == {"kept"}
     assert sorted(again.select("forecast_id").collect()) == sorted(merged.select("forecast_id").collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_place_is_spread_over_tasks(spark, monkeypatch, how):
+    from epicast.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    rows = [(i, "hot" if i % 3 == 0 else None if i % 3 == 1 and i % 2 else f"p{i % 700}") for i in range(6000)]
+    reports = spark.createDataFrame(rows, "id INT, place STRING").repartition(8)
+    places = spark.createDataFrame([("hot", "H")] + [(f"p{i}", str(i)) for i in range(0, 900, 2)], "code STRING, name STRING")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = joins.join_dimension(reports, places, "place", "code", how)
+        plain = reports.join(places, F.col("place") == F.col("code"), how)
+        assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < len(rows) / 6
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

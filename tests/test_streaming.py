@@ -12,6 +12,7 @@ from epicast.operators.weather import daily_weather
 from epicast.sources.schemas import NOTIFICATION_COLUMNS
 from epicast.sources.tables import read_locations, read_notifications, read_weather_responses
 from epicast.streaming import jobs as S
+from epicast.streaming.sources import UpsertLog
 
 
 def _land(df, folder, parts):
@@ -82,3 +83,39 @@ def test_daily_weather_stream_order_free(spark, small_dir, scratch_dir):
     want = _bag(daily_weather(responses, locations))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_counts_survive_restarts_across_snapshots(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(UpsertLog.__init__, "__defaults__", (2,))
+    locations = read_locations(spark, small_dir)
+    parts = _land(read_notifications(spark, small_dir), os.path.join(scratch_dir, "staging"), 5)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    for i, p in enumerate(parts):
+        os.rename(p, os.path.join(landing, f"batch{i}"))
+        S.start_weekly_counts(spark, landing, locations, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    from epicast.plans.streams import stream_weekly_counts
+
+    assert _bag(S.read_weekly_counts(spark, table)) == _bag(stream_weekly_counts(spark, small_dir))
+    assert sorted(os.listdir(f"{table}/snapshots")) == ["0", "1"]
+    read = S.read_weekly_counts(spark, table).inputFiles()
+    assert read and all("/snapshots/1/" in f or "/segments/2/" in f for f in read)
+
+
+def test_upsert_log_ignores_broken_snapshots_and_replays(spark, scratch_dir):
+    log = UpsertLog(os.path.join(scratch_dir, "log"), ["k"], segment_batches=3)
+    ddl = "k INT, v STRING"
+    schema = spark.createDataFrame([], ddl).schema
+    assert log.read(spark, schema).count() == 0
+    want = {}
+    for batch in range(8):
+        rows = {batch % 4: f"b{batch}", 100 + batch: "once"}
+        want |= rows
+        if batch == 3:
+            # a run that failed while it wrote a snapshot
+            os.makedirs(f"{log.path}/snapshots/0/0000")
+        for _ in range(2 if batch in (2, 3, 6) else 1):
+            log.write_batch(spark.createDataFrame(list(rows.items()), ddl), batch)
+        assert dict(map(tuple, log.read(spark, schema).collect())) == want
+    assert sorted(os.listdir(f"{log.path}/snapshots")) == ["0", "1"]
