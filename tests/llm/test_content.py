@@ -143,23 +143,44 @@ def page_texts(spark, pages):
     return {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
 
 
-def test_pages_without_article_keep_their_text_beside_pages_with_one(spark):
-    article = "<body><div>All our sites</div><article><p>From our own staff</p><p>Report number {0} in full length</p></article></body>"
-    plain = "<body><div>All our sites</div><div><p>Plain page {0} in full length</p></div></body>"
-    got = page_texts(spark, [(article if i < 6 else plain).format(i) for i in range(8)])
-    assert got == {i: f"Report number {i} in full length" for i in range(6)} | {i: f"Plain page {i} in full length" for i in (6, 7)}
+ARTICLE = """<body><div>All our sites</div><article><header><h1>Dish {0}</h1></header><p>From our own staff</p>
+<h2 id="side-effects">Ingredients</h2><ul><li>Salt</li><li>Item {0}</li></ul>
+<div class="ad">Buy {0}</div><p>Mix <span class="share-link">Tell a friend</span>well<section id="related-work"><h2>Method</h2><p>Stir {0} times</section>
+<div class="notice">We use cookies</div><div id="comments"><p>Nice {0}</p></div><article class="comment">Me too</article></article></body>"""
 
 
-def test_only_repeated_blocks_belong_to_the_template(spark):
-    pages = [f"<body><p>From our own staff</p><p>First part of page {i}</p><p>Second part of page {i}</p></body>" for i in range(6)]
-    assert page_texts(spark, pages) == {i: f"First part of page {i}\n\nSecond part of page {i}" for i in range(6)}
-    assert set(page_texts(spark, ["<body><p>One page</p><p>copied often</p></body>"] * 6).values()) == {"One page\n\ncopied often"}
+@pytest.mark.parametrize("number", [1, 3, 8])
+def test_articles_are_whole_on_hosts_of_any_size(spark, number):
+    want = "Dish {0}\n\nFrom our own staff\n\nIngredients\n\nSalt\n\nItem {0}\n\nMix well\n\nMethod\n\nStir {0} times"
+    assert page_texts(spark, [ARTICLE.format(i) for i in range(number)]) == {i: want.format(i) for i in range(number)}
 
 
-def test_marked_elements_of_an_article_go_only_with_the_template(spark):
-    page = "<article><h2 id='side-effects'>Effects {0}</h2><section id='related-work'><p>Work {0}</p></section>{1}<div class='related'><p>See page {2}</p></div></article>"
-    got = page_texts(spark, [page.format(i, "<div class='notice'>Only here</div>" if i == 3 else "", i + 1) for i in range(6)])
-    assert got == {i: f"Effects {i}\n\nWork {i}" + "\n\nOnly here" * (i == 3) for i in range(6)}
+PLAIN = """<body><div>All our sites</div><div><ul><li>Home</li><li>News</li></ul></div>
+<div><h1>Dish {0}</h1><p>From our own staff</p>{1}<h2>Method</h2><p>Stir the pot {0} times</p></div>
+<table><tr><td>Call us</td></tr></table></body>"""
+
+
+def test_wrappers_tell_plain_pages_from_their_frame(spark):
+    extra = ["", "<ul><li>Only here</li></ul>", "<p>More</p><p>and more</p>"]
+    pages = [PLAIN.format(i, extra[i % 3]) for i in range(7)]
+    parts = ["", "Only here\n\n", "More\n\nand more\n\n"]
+    want = {i: f"Dish {i}\n\nFrom our own staff\n\n{parts[i % 3]}Method\n\nStir the pot {i} times" for i in range(7)}
+    # pages with an article on the same host make no difference
+    assert page_texts(spark, [*pages, ARTICLE.format(7)]).items() >= want.items()
+    assert page_texts(spark, pages[:2]) == {i: want[i] for i in range(2)}
+
+
+def test_copies_and_single_pages_keep_their_text(spark):
+    assert set(page_texts(spark, ["<body><p>One page</p><div>copied often</div></body>"] * 6).values()) == {"One page\n\ncopied often"}
+    assert page_texts(spark, [PLAIN.format(0, "")])[0].startswith("All our sites\n\nHome")
+
+
+def test_wrappers_do_not_depend_on_the_number_of_tasks(spark):
+    pages = [(i, "http://a.example/", PLAIN.format(i, "<p>More</p>" * (i % 2))) for i in range(30)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    one, many = (sorted(map(tuple, main_text(table.repartition(n)).collect())) for n in (1, 8))
+    assert one == many and not any("Home" in text or "Call" in text for *_, text in one)
+    assert main_text(table.where("false")).count() == 0
 
 
 def test_mix_meets_the_weights(spark):
