@@ -25,15 +25,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 HOT_SHARE = 1 / 64
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str, how: str = "inner") -> DataFrame:
+def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str, how: str = "inner", max_rows: int | None = None) -> DataFrame:
     """Joins rows to a dimension, which has one row for each ``dim_key``.
 
-    ``how`` is ``inner``, ``left`` or ``left_semi``. A small dimension is
-    broadcast. Beyond that the join shuffles, which would bring all rows of a
+    ``how`` is ``inner``, ``left`` or ``left_semi``. A dimension of at most
+    ``max_rows`` (default: ``BROADCAST_ROW_LIMIT``) is broadcast. Beyond that the join shuffles, which would bring all rows of a
     hot key into one task; the few hot keys are therefore looked up in a
     broadcast part of the dimension, and rows without a key stay where they are.
     """
-    if dim.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+    max_rows = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    if dim.limit(max_rows + 1).count() <= max_rows:
         return df.join(F.broadcast(dim), df[key] == dim[dim_key], how)
     counts = df.groupBy(F.col(key).alias("key")).count()
     total = counts.agg(F.sum("count")).scalar()
