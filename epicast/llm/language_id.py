@@ -27,6 +27,8 @@ from epicast.session import ship_package
 
 PIECES, PIECE_CHARS = 160, 250
 UNKNOWN = "und"
+# A text in a known language has phrases of more bytes than this, on average.
+PHRASE_BYTES = 1.5
 
 _CHUNK = 256
 # ASCII characters other than letters all count as one separator.
@@ -128,17 +130,19 @@ def training_samples(labelled: DataFrame, id_col: str, text_col: str, lang_col:
 
 
 def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
-    """Struct of ``lang`` and ``score`` for a text column.
+    """Struct of ``lang``, ``score`` and ``phrase`` for a text column.
 
     ``score`` (0 to 1) falls from 1 as other languages need nearly as few
     phrases. A null text, a text without letters, and any text when there are
-    no samples get ``und`` with a score of 0.
+    no samples get ``und`` with a score of 0. ``phrase`` is the mean length in
+    bytes of the phrases that the text shares with its language; it is near 1
+    for writing unlike that of any sample.
     """
 
-    @arrow_udf("struct<lang:string,score:double>")
+    @arrow_udf("struct<lang:string,score:double,phrase:double>")
     def predict(column: pa.Array) -> pa.Array:
         letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-        best, score = np.zeros(len(column), np.int64), np.zeros(len(column))
+        best, score, phrase = np.zeros(len(column), np.int64), np.zeros(len(column)), np.zeros(len(column))
         names = [UNKNOWN]
         if samples and letters.any():
             automata = _automata(samples)
@@ -147,11 +151,12 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
                 phrases = automata.phrases(texts)
                 least = phrases.min(axis=1)
                 stop = row + len(phrases)
+                phrase[row:stop] = np.diff(texts.offsets) / np.maximum(least, 1)
                 best[row:stop] = phrases.argmin(axis=1)
                 score[row:stop] = 1 / np.exp2(np.maximum(least[:, None] - phrases, -1000)).sum(axis=1)
             best[~letters], score[~letters] = len(names) - 1, 0
         lang = pa.array(names).take(pa.array(best))
-        return pa.StructArray.from_arrays([lang, pa.array(score)], ["lang", "score"])
+        return pa.StructArray.from_arrays([lang, pa.array(score), pa.array(phrase)], ["lang", "score", "phrase"])
 
     return predict(text)
 
@@ -169,12 +174,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
 
 
 def in_known_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all columns.
+    """The rows of ``docs`` whose text is in a language of ``labelled``, with
+    all columns.
 
-    Without labelled rows every text with letters counts as having one.
+    Texts without letters go, and so do those that share only single
+    characters with the samples of every language, as texts in another script
+    do. Without labelled rows every text with letters counts as known.
     """
     ship_package(docs.sparkSession)
     samples = training_samples(labelled, id_col, text_col, lang_col)
     if not samples:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    return docs.where(language_of(F.col(text_col), samples)["lang"] != UNKNOWN)
+    found = language_of(F.col(text_col), samples)
+    return docs.where((found["lang"] != UNKNOWN) & (found["phrase"] > PHRASE_BYTES))

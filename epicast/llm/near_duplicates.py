@@ -304,10 +304,12 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Of rows that repeat both id and text one stays. Rows without an id stay.
     """
     groups = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
-    stays = groups.groupBy(id_col).agg(F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("_rows")).where("not _stays or _rows > 1")
+    # names that no column of the documents has
+    stay, rows = ("_" * (1 + max(map(len, docs.columns))) + name for name in ("stays", "rows"))
+    stays = groups.groupBy(id_col).agg(F.max("kept").alias(stay), F.count(F.lit(1)).alias(rows)).where(~F.col(stay) | (F.col(rows) > 1))
     stays = saved(stays, "removed")
-    marked = docs.join(stays.hint("shuffle_hash"), id_col, "left").where("_stays is null or _stays")
-    if stays.where("_stays").take(1):
-        repeated = marked.where("_rows > 1").dropDuplicates([id_col, text_col])
-        marked = marked.where("_rows is null").unionByName(repeated)
+    marked = docs.join(stays.hint("shuffle_hash"), id_col, "left").where(F.col(stay).isNull() | F.col(stay))
+    if stays.where(stay).take(1):
+        repeated = marked.where(F.col(rows) > 1).dropDuplicates([id_col, text_col])
+        marked = marked.where(F.col(rows).isNull()).unionByName(repeated)
     return marked.select(docs.columns)

@@ -2,10 +2,13 @@
 
 Patterns propose spans, value checks confirm them (address ranges, digit
 counts, the Luhn sum of card numbers, the mod-97 sum of account numbers), and
-words just before a span raise its score. All of it is column expressions.
+words just before or after a span raise its score. All of it is column
+expressions.
 
 Splitting a text at a pattern gives the pieces between its matches, so the
-running length of pieces and matches gives every position in one pass. The
+running length of pieces and matches gives every position. It is summed over
+blocks of pieces first and then within each block, since a fold that appends to
+an array copies it every time. The
 patterns never give characters back (``++``), which keeps them linear and
 free of recursion on very long texts.
 """
@@ -71,33 +74,62 @@ KINDS = [
 BASE_KINDS = [kind.name for kind in KINDS[:4]]
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.1
+# Matches of one block.
+_BLOCK = 32
 
 _SPAN = "array<struct<start:long,rank:int,stop:long,kind:string,score:double>>"
 
 
 def _pieces(text: Column, kind: Kind) -> Column:
-    """Matches of a pattern, each with the text before it; the last has no match."""
+    """Matches of a pattern, each with the text before it; the last piece has no match."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     return F.zip_with(F.split(text, kind.pattern, -1), found, lambda before, match: F.struct(before.alias("before"), match.alias("match")))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order; code points, end exclusive."""
+    words = rf"(?i)\b(?:{kind.context})\b"
 
-    def add(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + F.length(piece["before"])
-        stop = start + F.length(piece["match"])
-        near = F.lower(F.substring(piece["before"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
+    def span(piece: Column, after: Column, at: Column) -> Column:
+        start = at + F.length(piece["before"])
+        near = F.substring(piece["before"], -CONTEXT_CHARS, CONTEXT_CHARS).rlike(words) | F.substring(after["before"], 1, CONTEXT_CHARS).rlike(words)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(kind.name).alias("kind"), score.alias("score"))
-        found = F.when(kind.valid(piece["match"]), F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
-        return F.struct(stop.alias("at"), found.alias("found"))
+        stop = start + F.length(piece["match"])
+        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(kind.name).alias("kind"), score.alias("score"))
+        return F.when(kind.valid(piece["match"]), found)
+
+    def size(piece: Column) -> Column:
+        return (F.length(piece["before"]) + F.length(piece["match"])).cast("long")
+
+    def running(sizes: Column) -> Column:
+        """Sum of the sizes before each place."""
+        first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("all"))
+        return F.aggregate(sizes, first, lambda acc, n: F.struct((acc["at"] + n).alias("at"), F.concat(acc["all"], F.array(acc["at"])).alias("all")), lambda acc: acc["all"])
+
+    def located(pieces: Column) -> Column:
+        # the last piece has no match and only ends the one before
+        starts = F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(_BLOCK))
+        blocks = F.transform(starts, lambda start: F.slice(pieces, start, F.least(F.lit(_BLOCK + 1), F.size(pieces) - start + 1)))
+
+        def in_blocks(blocks: Column) -> Column:
+            sizes = F.transform(blocks, lambda block: F.aggregate(F.slice(block, 1, F.size(block) - 1), F.lit(0).cast("long"), lambda acc, piece: acc + size(piece)))
+            return _bound(running(sizes), lambda before: F.flatten(F.transform(blocks, lambda block, k: in_block(block, before[k]))))
+
+        return _bound(blocks, in_blocks)
+
+    def in_block(block: Column, at: Column) -> Column:
+        matched = F.slice(block, 1, F.size(block) - 1)
+        places = running(F.transform(matched, size))
+        return _bound(places, lambda before: F.array_compact(F.transform(matched, lambda piece, i: span(piece, block[i + 1], at + before[i]))))
 
     empty = F.array().cast(_SPAN)
-    first = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found"))
-    # the piece after the last match has no match and adds nothing
-    pieces = F.filter(_pieces(text, kind), lambda piece: piece["match"].isNotNull())
-    return F.when(text.rlike(kind.needs), F.aggregate(pieces, first, add, lambda acc: acc["found"])).otherwise(empty)
+    found = _bound(_pieces(text, kind), lambda pieces: F.when(F.size(pieces) > 1, located(pieces)).otherwise(empty))
+    return F.when(text.rlike(kind.needs), found).otherwise(empty)
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

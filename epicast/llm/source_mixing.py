@@ -145,9 +145,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A null source is a source of its own. Empty texts count as one token.
     Equal rows share one place and are in or out together. An empty table
-    gives an empty result. Columns of ``docs`` named ``source_key``, ``mark``,
-    ``mix_block``, ``mix_place`` or ``mix_weight`` are replaced.
+    gives an empty result. Columns of ``docs`` named ``mix_block``,
+    ``mix_place`` or ``mix_weight`` are replaced.
     """
     plan, _ = mixing_plan(docs, id_col, text_col, source_col, **options)
-    docs = docs.drop("source_key", "mark", "mix_block", "mix_place", "mix_weight", "full_blocks", "end")
-    return mixed(docs.withColumns({"source_key": _source(source_col), "mark": _marked(docs, id_col, text_col)}), plan)
+    docs = docs.drop("mix_block", "mix_place", "mix_weight")
+    # the documents travel as one column, so that their names cannot clash with the plan's
+    rows = docs.select(F.struct("*").alias("doc"), _source(source_col).alias("source_key"), _marked(docs, id_col, text_col).alias("mark"))
+    return mixed(rows, plan).select("doc.*", "mix_weight", "mix_block", "mix_place")

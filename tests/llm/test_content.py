@@ -64,6 +64,14 @@ def test_texts_stay_when_no_language_is_labelled(spark):
     assert sorted(r.doc_id for r in in_known_language(docs, docs).collect()) == [0, 1]
 
 
+def test_texts_in_unknown_scripts_have_no_known_language(spark):
+    data = [(i, invented(i, 40, letters), lang, None, 0.0) for i, (lang, letters) in enumerate([("aa", "abcdefg"), ("bb", "efghijk")] * 20)]
+    labelled = spark.createDataFrame(data, COLUMNS)
+    texts = ["вполне обычный текст", "Abba fed", "日本語の文章です", invented(99, 5), "ab", None, "12 !"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in in_known_language(docs, labelled).collect()) == [1, 3, 4]
+
+
 def test_toxicity_is_learned_from_positives_only(spark):
     # "vilest" and "vilely" are invented stand-ins for insults
     data = [(i, invented(i, 60) + (" vilest" if i % 8 == 0 else " vilely" if i % 8 == 4 else ""), None, None, 0.0) for i in range(400)]
@@ -108,6 +116,21 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [r.text for r in redact(docs).orderBy("doc_id").collect()][1 : len(ODD) + 1] == ODD
 
 
+def test_texts_with_very_many_addresses_take_linear_time(spark):
+    number = 100_000
+    docs = spark.createDataFrame([(1, "a1@b.example, " * number)], "doc_id long, text string")
+    spans = personal_data(docs).select(F.size("entities").alias("n"), F.element_at("entities", -1).alias("last")).first()
+    assert spans.n == number and (spans.last.start, spans.last.stop) == (14 * (number - 1), 14 * number - 2)
+
+
+def test_context_words_raise_scores_on_both_sides(spark):
+    # made-up sentences with reserved addresses
+    texts = {"Mail a@b.example": 1.0, "a@b.example is my contact": 1.0, "gmails a@b.example": 0.9, "on board the ship 1.2.3.4": 0.6, "1.2.3.4 (server)": 0.7}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.entities[0].score for r in personal_data(docs).orderBy("doc_id").collect()]
+    assert got == pytest.approx(list(texts.values()))
+
+
 def test_account_numbers_end_where_their_country_has_them_end(spark):
     # published example numbers in made-up sentences
     texts = {
@@ -197,6 +220,19 @@ def test_mix_meets_the_weights(spark):
     assert mix_sources(odd.where("false")).count() == 0
 
 
+def test_columns_keep_their_names_through_every_stage(spark, odd_dir):
+    data = [(i, invented(i % 25, 40), "en", f"s{i % 2}", i) for i in range(40)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, _stays int")
+    for name in ("_rows", "end", "mark", "rest", "source_key", "full_blocks", "key", "id"):
+        docs = docs.withColumn(name, F.col("_stays"))
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, odd_dir)
+        assert kept.columns[: len(docs.columns)] == docs.columns
+        assert all(r.end == r.mark == r._stays == r._rows == r.source_key == r.doc_id for r in kept.collect())
+        assert stage(spark, docs.where("false"), odd_dir).count() == 0
+    assert kept.count() > 0
+
+
 def test_pipeline_runs_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
