@@ -153,6 +153,34 @@ def test_license_notices_stand_where_their_words_do(spark):
     assert got[0].n_words == 0 and got[4].n_words == 2
 
 
+GNU_HEADER = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+
+
+def test_standard_notices_are_known_by_their_wording(spark):
+    texts = {
+        GNU_HEADER.format("", 3): {"gpl", "gpl-3.0"},
+        GNU_HEADER.format("", 2): {"gpl", "gpl-2.0"},
+        GNU_HEADER.format("Affero ", 3): {"gpl", "agpl-3.0"},
+        "text under Creative Commons Attribution 4.0, as agreed": {"cc-by-4.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa-4.0"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this program": {"mit"},
+        "Licensed under the Apache License, Version 2.0; you may not use it except in compliance with the License.": {"apache-2.0"},
+        # rare words of templates in another order, or without the key phrase
+        "commons creative attribution published foundation software redistribute": set(),
+        "you can redistribute it and/or modify it under terms published by the Free Software Foundation": set(),
+    }
+    docs = spark.createDataFrame(rows(ODD + [invented(8, 50) + " " + text + " the end" for text in texts]), COLUMNS)
+    got = {r.doc_id: r for r in license_notices(docs).collect()}
+    for k, (text, labels) in enumerate(texts.items()):
+        assert {n.label for n in got[len(ODD) + k].notices} == labels, text
+    (notice,) = got[len(ODD) + 3].notices
+    assert (notice.first, notice.size) == (52, 5)
+    assert license_notices(docs.where("false")).count() == 0
+
+
 def test_page_text_leaves_the_frame_out(spark):
     frame = "<html><head><title>T</title><script>x='</p>'</script></head><body><nav><a>Home</a></nav><div class=ad>Buy</div>{}<div id='comments'>Hi</div><footer>F</footer>"
     pages = [(i, f"http://a.example/{i}", frame.format(f"<article><h1>Title {i}</h1><p><b>One &amp; \n two<br>three<p>Four</article>")) for i in range(6)]
