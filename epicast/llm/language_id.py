@@ -136,7 +136,7 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
     phrases. A null text, a text without letters, and any text when there are
     no samples get ``und`` with a score of 0. ``phrase`` is the mean length in
     bytes of the phrases that the text shares with its language; it is near 1
-    for writing unlike that of any sample.
+    for writing unlike that of any sample, and 0 without a language.
     """
 
     @arrow_udf("struct<lang:string,score:double,phrase:double>")
@@ -154,7 +154,7 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
                 phrase[row:stop] = np.diff(texts.offsets) / np.maximum(least, 1)
                 best[row:stop] = phrases.argmin(axis=1)
                 score[row:stop] = 1 / np.exp2(np.maximum(least[:, None] - phrases, -1000)).sum(axis=1)
-            best[~letters], score[~letters] = len(names) - 1, 0
+            best[~letters], score[~letters], phrase[~letters] = len(names) - 1, 0, 0
         lang = pa.array(names).take(pa.array(best))
         return pa.StructArray.from_arrays([lang, pa.array(score), pa.array(phrase)], ["lang", "score", "phrase"])
 
@@ -185,5 +185,5 @@ def in_known_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_i
     samples = training_samples(labelled, id_col, text_col, lang_col)
     if not samples:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    found = language_of(F.col(text_col), samples)
-    return docs.where((found["lang"] != UNKNOWN) & (found["phrase"] > PHRASE_BYTES))
+    # a single use of the function's result, which a filter would else compute twice
+    return docs.where(language_of(F.col(text_col), samples)["phrase"] > PHRASE_BYTES)
