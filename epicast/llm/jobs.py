@@ -8,6 +8,8 @@ Every job is a function ``(spark, data_dir) -> DataFrame`` over whole tables:
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +142,11 @@ def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_divergence(read(spark, data_dir, "documents"))
 
 
+def source_differences_sql() -> str:
+    """DuckDB statement of what :func:`source_differences` returns."""
+    return Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+
+
 def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn by their likeness to the benchmark."""
     return resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
