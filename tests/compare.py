@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["notifications", "locations", "weather_responses", "forecast_runs"]
+TABLES = ["notifications", "locations", "weather_responses", "forecast_runs", "documents"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
