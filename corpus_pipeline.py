@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicast.llm.components import saved
 from epicast.llm.decontamination import without_benchmark
 from epicast.llm.jobs import read
 from epicast.llm.language_id import in_known_language
 from epicast.llm.near_duplicates import without_near_duplicates
 from epicast.llm.personal_data import redact
 from epicast.llm.source_mixing import mix_sources
+from epicast.sources.steps import saved
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,6 +31,16 @@ NOWCAST_DAY = dt.date(2024, 6, 30)
 NOWCAST_WEEKS = 8
 NOWCAST_DELAY_YEAR = 2023
 
+# Bulletin: its first and last week.
+BULLETIN_WEEKS = (dt.date(2024, 1, 7), dt.date(2024, 12, 29))
+# Places this close to each other belong to one outbreak.
+OUTBREAK_KM = 25.0
+# Leading places: the weeks compared and the longest lead.
+LEADING_WEEKS = (dt.date(2019, 1, 6), dt.date(2024, 12, 29))
+MAX_LEAD = 8
+# A missing weather value may come from a place this far away.
+WEATHER_REACH_KM = 100.0
+
 HORIZON = 53
 SEED_WEEKS = 8
 

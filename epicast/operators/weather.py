@@ -10,7 +10,9 @@ last wins as a whole, ties to the larger response id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epicast.functions.dates import epoch_to_utc_date, week_ending
@@ -66,6 +68,32 @@ def daily_weather(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return out.select("location", "location_name", "date", *MEASURES)
 
 
+def with_borrowed_values(
+    daily: DataFrame, locations: DataFrame, near: DataFrame, start: dt.date, end: dt.date, measures: list[str] = MEASURES
+) -> DataFrame:
+    """One row per place and day from ``start`` to ``end``, each measure taken
+    from the nearest place that has it, the place itself first.
+
+    ``near`` has ``location``, ``other`` and ``km``; equal distances go by the
+    smaller code. Every observed row goes to the places it can serve, and one
+    aggregation keeps the value of the best rank, combined before the shuffle.
+    """
+    closest = Window.partitionBy("location").orderBy("km", "other")
+    lenders = near.select("location", "other", F.row_number().over(closest).alias("rank")).unionByName(
+        locations.select("location", F.col("location").alias("other"), F.lit(0).alias("rank"))
+    )
+    observed = daily.where(F.col("date").between(F.lit(start), F.lit(end))).select(F.col("location").alias("other"), "date", *measures)
+    offers = observed.join(broadcast_if_small(lenders), "other").select("location", "date", "rank", *measures)
+    days = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")
+    empty = locations.select("location", days, F.lit(0).alias("rank"))
+    rank = {m: F.when(F.col(m).isNotNull(), F.col("rank")) for m in measures}
+    best = offers.unionByName(empty, allowMissingColumns=True).groupBy("location", "date").agg(
+        *[F.min_by(m, rank[m]).alias(m) for m in measures], *[F.min(rank[m]).alias(f"{m}_rank") for m in measures]
+    )
+    borrowed = sum((F.coalesce((F.col(f"{m}_rank") > 0).cast("int"), F.lit(0)) for m in measures), F.lit(0))
+    return best.select("location", "date", *measures, borrowed.alias("borrowed"))
+
+
 def regional_daily(daily: DataFrame, places: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """Unweighted mean of each measure over the places of ``places`` per date;
     a place without a value on a date does not count for that measure."""

@@ -1,4 +1,5 @@
-"""Early-warning jobs: outbreak zones and estimates of late-reported weeks."""
+"""Early-warning jobs: outbreak zones and their spread, leading places, the
+weekly bulletin and estimates of late-reported weeks."""
 
 from __future__ import annotations
 
@@ -9,11 +10,19 @@ from pyspark.sql import functions as F
 
 from epicast import config as C
 from epicast.operators.cleaning import attach_places, region_rows, with_event_week
+from epicast.operators.components import connected_components
+from epicast.operators.leads import best_leaders
+from epicast.operators.nearby import places_within
+from epicast.sources.steps import saved
 from epicast.sources.tables import read_locations, read_notifications
 
 # Every ISO year has these weeks; a 53rd has no counterpart in most years.
 ISO_WEEKS = 52
 
+# Final classes of a report: dengue, dengue with warning signs, severe dengue.
+CONFIRMED = ["10", "11", "12"]
+DISCARDED = "5"
+
 
 def _dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dengue reports of known places with their week, every file year."""
@@ -59,6 +68,115 @@ def endemic_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("location", "week", "iso_week", "cases", lower, middle, upper).withColumn("zone", zone)
 
 
+def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outbreaks of 2024: epidemic weeks of places joined across space and time.
+
+    An epidemic week belongs with the next one of the same place and with
+    those of places nearby in the same week; chains of any length form one
+    outbreak. Returns where and when each began, its last week and its size.
+    """
+    epidemic = endemic_channel(spark, data_dir).where("zone = 'epidemic'").select("location", "week", "cases")
+    return outbreaks(epidemic, read_locations(spark, data_dir), C.OUTBREAK_KM)
+
+
+def outbreaks(epidemic: DataFrame, locations: DataFrame, km: float) -> DataFrame:
+    """Joins rows of ``location``, ``week`` and ``cases``, one per place and
+    week, into outbreaks."""
+    # the location table is a small dimension, so one window numbers it
+    numbers = locations.select("location", F.row_number().over(Window.orderBy("location")).cast("long").alias("number"))
+    week_number = F.datediff("week", F.lit("1970-01-04").cast("date")) / 7
+    node = F.shiftleft("number", 20) + week_number.cast("long")
+    rows = saved(epidemic.join(numbers, "location").select("location", "week", "cases", node.alias("node")), "epidemic_weeks")
+    following = F.lead("week").over(Window.partitionBy("location").orderBy("week"))
+    lasting = rows.withColumn("following", following).where(F.datediff("following", "week") == 7)
+    lasting = lasting.select(F.col("node").alias("a"), (F.col("node") + 1).alias("b"))
+    near = places_within(locations, km).where("location < other").select("location", "other")
+    others = rows.select(F.col("location").alias("other"), "week", F.col("node").alias("b"))
+    spreading = rows.select("location", "week", F.col("node").alias("a")).join(near, "location").join(others, ["other", "week"])
+    groups = connected_components(lasting.unionByName(spreading.select("a", "b")))
+    joined = rows.join(groups, "node", "left").withColumn("outbreak", F.coalesce("component", "node"))
+    return (
+        joined.groupBy("outbreak")
+        .agg(
+            F.min(F.struct("week", "location")).alias("first"),
+            F.max("week").alias("last_week"),
+            F.count_distinct("location").alias("places"),
+            F.count(F.lit(1)).alias("place_weeks"),
+            F.sum("cases").alias("cases"),
+        )
+        .select(
+            F.col("first.week").alias("first_week"), F.col("first.location").alias("first_location"),
+            "last_week", "places", "place_weeks", "cases",
+        )
+    )
+
+
+def leading_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place, the other place whose dengue curve runs ahead of its
+    own most closely, by how many weeks, and their correlation.
+
+    Places without any change in their counts have none and are left out.
+    """
+    start, end = C.LEADING_WEEKS
+    counts = (
+        _dated_rows(spark, data_dir)
+        .where(F.col("week").between(F.lit(start), F.lit(end)))
+        .groupBy("clean_location", (F.datediff("week", F.lit(start)) / 7).cast("int").alias("at"))
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
+    known = counts.groupBy("clean_location").agg(F.map_from_entries(F.collect_list(F.struct("at", "cases"))).alias("known"))
+    weeks = F.sequence(F.lit(0), F.lit((end - start).days // 7))
+    curves = known.select(
+        F.col("clean_location").alias("series"),
+        F.transform(weeks, lambda i: F.coalesce(F.col("known")[i], F.lit(0).cast("long"))).alias("values"),
+    )
+    best = best_leaders(saved(curves, "weekly_curves"), C.MAX_LEAD)
+    return best.select(F.col("series").alias("location"), "leader", F.col("lead").alias("lead_weeks"), "correlation")
+
+
+def weekly_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly dengue bulletin of every district for 2024.
+
+    New reports beside those of the week before and of the same week last
+    year, running totals of both years, confirmed and discarded cases and the
+    worst-hit place. Reports are read once and counted per place and week;
+    everything else runs on these counts.
+    """
+    first, last = C.BULLETIN_WEEKS
+    start = first - dt.timedelta(weeks=52)
+    locations = read_locations(spark, data_dir)
+    by_place = (
+        _dated_rows(spark, data_dir)
+        .where(F.col("week").between(F.lit(start), F.lit(last)))
+        .groupBy("clean_location", "week")
+        .agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.count_if(F.col("final_class").isin(CONFIRMED)).alias("confirmed"),
+            F.count_if(F.col("final_class") == DISCARDED).alias("discarded"),
+        )
+    )
+    worst = F.min(F.struct((-F.col("cases")).alias("neg"), "clean_location"))["clean_location"]
+    counts = attach_places(by_place, locations, ["district"]).groupBy("district", "week").agg(
+        *[F.sum(c).alias(c) for c in ("cases", "confirmed", "discarded")],
+        F.count(F.lit(1)).alias("affected_places"),
+        worst.alias("top_location"),
+    )
+    weeks = F.explode(F.sequence(F.lit(start), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week")
+    grid = locations.select("district").distinct().select("district", weeks)
+    dense = grid.join(counts, ["district", "week"], "left").na.fill(0)
+    order = Window.partitionBy("district").orderBy("week")
+    this_year = F.when(F.col("week") >= F.lit(first), F.col("cases")).otherwise(0)
+    rows = dense.select(
+        "district", "week", "cases", "confirmed", "discarded",
+        F.lag("cases", 1).over(order).alias("previous_week"),
+        F.lag("cases", 52).over(order).alias("last_year"),
+        F.sum(this_year).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("year_to_date"),
+        F.sum("cases").over(order.rowsBetween(Window.unboundedPreceding, -52)).alias("year_to_date_last_year"),
+        "affected_places", "top_location",
+    )
+    return rows.where(F.col("week") >= F.lit(first))
+
+
 def nowcast_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full dengue counts of every district's latest eight weeks, estimated
     from the reports that have arrived.

@@ -10,6 +10,7 @@ from epicast import config as C
 from epicast.operators import forecasts as FC
 from epicast.operators.cleaning import attach_places, keep_places, select_extract, with_clean_key, with_event_week
 from epicast.operators.features import last_rows, series_window
+from epicast.operators.intervals import with_ranges
 from epicast.operators.recursive import recursive_linear
 from epicast.operators.resample import densify_weeks
 from epicast.plans.features import history_feature_table, place_curves
@@ -110,6 +111,19 @@ def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.rank_models(errs, area).select(*area, "model", "pairs", "mae", "rank")
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast with an 80% range, learned from the earlier misses of its
+    model, and whether the actual count fell inside."""
+    fc = _current(spark, data_dir).where(~F.isnan("prediction"))
+    fc = fc.select(*FC.SERIES_KEY, "week", F.greatest("prediction", F.lit(0.0)).alias("prediction"))
+    actuals = area_actuals(spark, data_dir, fc)
+    known = fc.withColumn("area", FC.area_key()).join(actuals, ["area", "week"], "left").drop("area")
+    return with_ranges(known).select(
+        *FC.SERIES_KEY, "week", "prediction", "errors", "lower", "upper", "actual",
+        F.col("actual").between(F.col("lower"), F.col("upper")).alias("inside"),
+    )
+
+
 def _district_forecast(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
     fc = _current(spark, data_dir)
     return fc.where(

@@ -10,6 +10,7 @@ from epicast.functions.dates import week_ending
 from epicast.operators import features as X
 from epicast.operators import weather as W
 from epicast.operators.cleaning import district_places
+from epicast.operators.nearby import places_within
 from epicast.plans.features import place_curves
 from epicast.plans.surveillance import disease_curves, district_curve
 from epicast.sources.sinks import work_dir, write_table
@@ -31,6 +32,23 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*df.columns)
 
 
+def fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather of every place and day, missing values borrowed from the
+    nearest place within reach that has them; written and read back.
+
+    ``borrowed`` counts a row's borrowed measures. Every measure is decided on
+    its own, and only observed values are lent.
+    """
+    locations = read_locations(spark, data_dir)
+    df = W.with_borrowed_values(
+        daily_weather_table(spark, data_dir), locations, places_within(locations, C.WEATHER_REACH_KM),
+        C.WEATHER_START, C.WEATHER_END,
+    )
+    path = work_dir(spark, "fill_weather")
+    write_table(df, path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
 def regional_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily unweighted mean of each measure across the watched district."""
     places = district_places(read_locations(spark, data_dir), C.WATCHED_DISTRICT)

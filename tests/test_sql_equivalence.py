@@ -27,7 +27,7 @@ ODD = [
     "features_weather", "weather_gaps", "latest_forecasts", "impact_gap", "error_metrics",
     "forecast_leaderboard", "forecast_fixed_scorer", "forecast_exog_fixed_scorer",
     "seasonal_naive_forecast", "stream_weekly_counts", "endemic_channel", "nowcast_weekly_cases",
-    "weather_rain_correlation",
+    "weather_rain_correlation", "weekly_bulletin", "forecast_intervals",
 ]
 
 
