@@ -3,13 +3,16 @@
 Vectors are rotated to the principal axes of the corpus, so the first few
 components carry most of an inner product, and packed into blocks by
 descending length. The longest vectors give every query a first list of
-results, whose last score is the one to beat. In every other block the
-Cauchy-Schwarz inequality then rules out, first, all vectors from the one that
-is too short on, and then those whose leading components plus the lengths of
-the remainders stay below that score. Integer products of the rest decide.
-
-Queries are packed into blocks as well. Each task holds one block of queries
-and one of candidates, so memory does not grow with either.
+results, whose last score is the one to beat. By the Cauchy-Schwarz inequality
+that score asks for a least length of any other result. Queries are packed into
+blocks by that length, and a block of candidates that is too short for all
+queries of a block never meets it. Within the blocks that meet, the inequality
+rules out, first, all vectors from the one that is too short on, and then those
+whose leading components plus the lengths of the remainders stay below the
+score. Integer products of the rest decide.
+
+Each task holds one block of queries and one of candidates at a time, so memory
+does not grow with either.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epicast.llm.components import saved
 from epicast.session import ship_package
+from epicast.sources.steps import saved
 
 SCALE = 64
 LEADING = 16
@@ -72,13 +75,33 @@ def _blocks(rows: DataFrame, count: int) -> DataFrame:
 
 
 def _packed(rows: DataFrame, block: Column) -> DataFrame:
-    """Rows of ``id`` and ``vector`` as one row per block, longest first."""
-    items = F.sort_array(F.collect_list(F.struct("norm", "id", "vector")), asc=False)
+    """Rows of ``id``, ``vector``, ``norm`` and ``floor`` as one row per block,
+    by descending norm, with the largest norm of each."""
+    items = F.sort_array(F.collect_list(F.struct("norm", "id", "vector", "floor")), asc=False)
     return rows.groupBy(block.alias("block")).agg(items.alias("items")).select(
-        "block", F.transform("items", lambda i: i["id"]).alias("ids"), F.flatten(F.transform("items", lambda i: i["vector"])).alias("values")
+        "block", F.col("items")[0]["norm"].alias("norm"), F.col("items.id").alias("ids"),
+        F.flatten("items.vector").alias("values"), F.col("items.floor").alias("floors"),
     )
 
 
+def _meeting(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Numbers of the blocks that have to meet, as ``asking`` and ``block``.
+
+    A query block needs candidates of a least squared length ``need``. Both
+    sides are a row per block here. In one order by length, each query block
+    sees how far down the ranges of length it has to go; only the pairs up to
+    there are made.
+    """
+    none = F.lit(None).cast("long")
+    length = F.shiftright("block", 32)
+    reach = candidates.groupBy(length.alias("length")).agg(F.max("norm").alias("at")).select("at", "length", none.alias("asking"))
+    need = queries.select(F.col("need").alias("at"), none.alias("length"), F.col("block").alias("asking"))
+    down = Window.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+    deepest = reach.unionByName(need).withColumn("deepest", F.max("length").over(down)).where("asking is not null and deepest is not null")
+    ranges = deepest.select("asking", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deepest"))).alias("length"))
+    return ranges.join(candidates.select("block", length.alias("length")), "length").select("asking", "block")
+
+
 def _best(axes: np.ndarray, size: int, k: int):
     """Arrow function over pairs of a query block and a candidate block."""
 
@@ -131,22 +154,32 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     rows = rows.where(F.size("vector") == size)
     axes = _principal_axes(rows, size)
 
-    candidates = saved(_packed(_blocks(rows, usual["count"]), F.col("block")), "candidates")
+    lowest = F.lit(-(1 << 62)).cast("long")
+    blocks = _blocks(rows.withColumn("floor", lowest), usual["count"])
+    candidates = saved(_packed(blocks, F.col("block")), "candidates")
     asked = rows.where("query")
-    groups = max(1, -(-asked.count() // BLOCK_ROWS))
-    queries = saved(_packed(asked, F.pmod(F.xxhash64("id"), F.lit(groups))), "queries")
+    count = asked.count()
+    groups = max(1, -(-count // BLOCK_ROWS))
 
-    def searched(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Every block of queries with every block of candidates."""
-        spread = right.select(F.col("ids").alias("others"), F.col("values").alias("candidates"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("block"))
-        return left.join(spread, "block").select("ids", "values", "floors", "others", "candidates").mapInArrow(_best(axes, size, k), result)
+    def searched(queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The given pairs of a query block and a candidate block."""
+        left = queries.select(F.col("block").alias("asking"), "ids", "values", "floors").join(pairs, "asking")
+        right = candidates.select("block", F.col("ids").alias("others"), F.col("values").alias("candidates")).join(pairs, "block")
+        both = left.join(right, ["asking", "block"])
+        return both.select("ids", "values", "floors", "others", "candidates").mapInArrow(_best(axes, size, k), result)
 
     longest = candidates.agg(F.min("block")).first()[0]
-    lowest = -(1 << 62)
-    first = saved(searched(queries.withColumn("floors", F.transform("ids", lambda i: F.lit(lowest).cast("long"))), candidates.where(F.col("block") == longest)), "first")
+    queries = saved(_packed(asked.withColumn("floor", lowest), F.pmod(F.xxhash64("id"), F.lit(groups))), "queries")
+    first = saved(searched(queries, queries.select(F.col("block").alias("asking"), F.lit(longest).alias("block"))), "first")
+
     floors = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(lowest).alias("floor"))
-    floors = floors.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("block")).agg(F.map_from_entries(F.collect_list(F.struct("query_id", "floor"))).alias("known"))
-    ready = queries.join(floors, "block", "left").withColumn("floors", F.transform("ids", lambda i: F.coalesce(F.col("known")[i], F.lit(lowest))))
-    found = first.unionByName(searched(ready, candidates.where(F.col("block") != longest)))
+    ready = asked.join(floors.withColumnRenamed("query_id", "id"), "id", "left").withColumn("floor", F.coalesce("floor", lowest))
+    # the squared length that a result must have; rounding must not rule anything out
+    need = F.when(F.col("floor") > 1, F.pow(F.col("floor") - 1.0, F.lit(2.0)) / F.col("norm") * (1 - 1e-9)).otherwise(0.0)
+    ready = saved(ready.withColumn("need", need), "ready")
+    ready = _blocks(ready.withColumn("norm", F.col("need")), count)
+    needs = ready.groupBy("block").agg(F.min("need").alias("need"))
+    pairs = saved(_meeting(needs, candidates.select("block", "norm")).where(F.col("block") != longest), "pairs")
+    found = first.unionByName(searched(saved(_packed(ready, F.col("block")), "queries"), pairs))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -114,3 +114,31 @@ def test_equal_vectors_are_dealt_to_blocks_of_bounded_size(spark, monkeypatch):
     scores = whole @ whole[1]
     want = [k for k in np.lexsort((np.arange(900), -scores)) if k != 1][:3]
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(n, k, scores[k]) for n, k in enumerate(want, 1)]
+
+
+def test_blocks_too_short_for_all_queries_are_never_joined(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    lengths = np.where(np.arange(600) < 60, 40.0, rng.uniform(0.1, 1.0, 600))
+    directions = np.abs(rng.normal(size=(600, 6)))
+    vectors = directions / np.linalg.norm(directions, axis=1)[:, None] * lengths[:, None]
+    kept = {}
+    write = vector_search.saved
+
+    def saved(df, name):
+        kept[name] = write(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(vector_search, "saved", saved)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 30)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, F.col("vec_id") % 5 == 0, 4)
+    whole = np.floor(vectors * 64).astype(int)
+    want = set()
+    for q in range(0, 600, 5):
+        scores = sorted((-int(whole[q] @ whole[c]), c) for c in range(600) if c != q)[:4]
+        want |= {(q, rank, c, -score) for rank, (score, c) in enumerate(scores, 1)}
+    assert {tuple(r) for r in got.collect()} == want
+    blocks = kept["candidates"].count()
+    met = {r["block"] for r in kept["pairs"].collect()}
+    # the 60 long vectors fill the first blocks; hardly any other is needed
+    assert blocks >= 15 and len(met) <= 5
