@@ -41,6 +41,10 @@ MAX_LEAD = 8
 # A missing weather value may come from a place this far away.
 WEATHER_REACH_KM = 100.0
 
+# Recursive backtest: the last known week of each trial and the weeks forecast.
+BACKTEST_ORIGINS = [dt.date(2023, 1, 1), dt.date(2023, 4, 2), dt.date(2023, 7, 2), dt.date(2023, 10, 1)]
+BACKTEST_HORIZON = 13
+
 HORIZON = 53
 SEED_WEEKS = 8
 

@@ -8,18 +8,24 @@ its lags; row and feature subsampling, no early stopping).
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicast import config as C
 from epicast.operators import models as M
-from epicast.operators.features import calendar_columns, last_rows
+from epicast.operators.features import calendar_columns, history_features, last_rows
+from epicast.operators.resample import densify_weeks
 from epicast.operators.scoring import prediction_column, recursive_tree_forecast
 from epicast.plans.features import history_feature_table, history_feature_table_by_location, place_curves
 from epicast.plans.forecasts import with_errors
 from epicast.plans.surveillance import district_curve
 from epicast.plans.weather import weather_feature_table
 from epicast.sources.sinks import work_dir, write_table
+from epicast.sources.steps import saved
 
 HISTORY_FEATURES = [
     "iso_week", "month", "week_sin", "week_cos",
@@ -262,3 +268,44 @@ def backtest_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(F.col("actual").cast("double")).alias("mean_actual"),
     )
+
+
+def _curves_upto(curves: DataFrame, origin: dt.date) -> DataFrame:
+    """Weekly series as known at ``origin``: nothing later, and empty weeks up
+    to it for places whose last report is older."""
+    known = curves.where(F.col("week") <= F.lit(origin))
+    ends = known.select("location").distinct().select("location", F.lit(origin).alias("week"), F.lit(0).cast("long").alias("cases"))
+    counts = known.unionByName(ends).groupBy("location", "week").agg(F.sum("cases").alias("cases"))
+    return densify_weeks(counts, ["location"], {"cases": 0})
+
+
+def _forecast_from(spark: SparkSession, curves: DataFrame, origin: dt.date, horizon: int) -> DataFrame:
+    """Forecast of every place after ``origin`` by a model that knows nothing later."""
+    weekly = M.written(spark, _curves_upto(curves, origin), _model_dir(spark, "curves"))
+    table = history_features(weekly, ["location"], C.CASE_LAGS_HISTORY, C.TRAILING_WINDOWS)
+    feats = M.written(spark, table, _model_dir(spark, "features"))
+    fitted = _pooled_fit(spark, feats, origin + dt.timedelta(days=1), "recursive_backtest")
+    last = feats.where(F.col("week") == F.lit(origin)).select("location", F.col("week").alias("last_week"))
+    seeds = last_rows(weekly.join(last.select("location"), "location", "left_semi"), ["location"], C.SEED_WEEKS)
+    fc = recursive_tree_forecast(
+        spark, seeds.select("location", "week", "cases"), _history_future(last, ["location"], horizon), ["location"],
+        fitted.kept(), C.CASE_LAGS_HISTORY, C.TRAILING_WINDOWS, ["step", "week", "prediction"],
+    )
+    return saved(fc.select(F.lit(origin).alias("origin"), "location", "step", "week", "prediction"), "forecast")
+
+
+def backtest_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive forecasts of every place from four past origins, beside the
+    counts that followed and the mean error of each step ahead.
+
+    One model is fitted per origin, on what was known then; the fits run side
+    by side, since each is a long row of small jobs.
+    """
+    curves = M.written(spark, place_curves(spark, data_dir), _model_dir(spark, "curves"))
+    with ThreadPoolExecutor(max_workers=len(C.BACKTEST_ORIGINS)) as pool:
+        runs = list(pool.map(lambda origin: _forecast_from(spark, curves, origin, C.BACKTEST_HORIZON), C.BACKTEST_ORIGINS))
+    fc = reduce(DataFrame.unionByName, runs)
+    rows = fc.join(curves, ["location", "week"], "left").withColumn("cases", F.coalesce("cases", F.lit(0)).cast("long"))
+    errors = rows.groupBy("step").agg(F.avg(F.abs(F.col("cases") - F.col("prediction"))).alias("step_mae"))
+    # one row per step
+    return rows.join(F.broadcast(errors), "step").select("origin", "location", "step", "week", "cases", "prediction", "step_mae")

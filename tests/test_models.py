@@ -325,3 +325,28 @@ def test_forecasts_do_not_depend_on_the_other_series(spark, small_dir, scratch_d
     for name in "abc":
         alone |= forecast(name)
     assert alone == {k: v for k, v in together.items() if k[0] in "abc"}
+
+
+def test_recursive_backtest_knows_nothing_after_its_origins(spark, small_dir, small_presets, monkeypatch):
+    origins = C.BACKTEST_ORIGINS[:2]
+    monkeypatch.setattr(C, "BACKTEST_ORIGINS", origins)
+    rows = PM.backtest_recursive(spark, small_dir).collect()
+    curves = PM.place_curves(spark, small_dir)
+    counts = {(r.location, r.week): r.cases for r in curves.collect()}
+    per_series = {}
+    for r in rows:
+        assert r.week == r.origin + dt.timedelta(weeks=r.step) and r.prediction >= 0
+        assert r.cases == counts.get((r.location, r.week), 0)
+        per_series.setdefault((r.origin, r.location), set()).add(r.step)
+    assert {o for o, _ in per_series} == set(origins) and all(s == set(range(1, 14)) for s in per_series.values())
+    for step in (1, 13):
+        of_step = [r for r in rows if r.step == step]
+        assert of_step[0].step_mae == pytest.approx(sum(abs(r.cases - r.prediction) for r in of_step) / len(of_step))
+
+    # other counts after the last origin change the errors but no prediction
+    later = F.when(F.col("week") > F.lit(origins[-1]), F.col("cases") * 9 + 5).otherwise(F.col("cases"))
+    monkeypatch.setattr(PM, "place_curves", lambda *a: curves.withColumn("cases", later.cast("long")))
+    again = PM.backtest_recursive(spark, small_dir).collect()
+    key = lambda r: (r.origin, r.location, r.step)
+    assert {key(r): r.prediction for r in again} == pytest.approx({key(r): r.prediction for r in rows})
+    assert any(a.cases != b.cases for a, b in zip(sorted(again, key=key), sorted(rows, key=key)))
