@@ -1,12 +1,13 @@
-"""Boosted regression trees: fitting with MLlib, early stopping by patience,
-and scoring from the model's node table.
+"""Boosted regression trees: fitting, early stopping by patience, and scoring
+from the model's node table.
 
-MLlib fits the trees as distributed jobs. The fitted model is then read
-back as its node table (the Parquet data of ``model.save``), a table whose
-size depends on the number and depth of trees, never on the data. That
-table serves three purposes: scoring a *prefix* of the trees (the early
-stopped model), scoring inside pandas UDFs for recursive forecasts, and
-counting splits per feature.
+MLlib fits the trees of large tables as distributed jobs, several for every
+tree. Where one task can hold the table, as it can the weekly series of a few
+thousand places, the same trees grow in one job (``operators/boosting.py``).
+The fitted model is written as its node table, a table whose size depends on the number and depth
+of trees, never on the data. That table serves three purposes: scoring a
+*prefix* of the trees (the early stopped model), scoring inside pandas UDFs for
+recursive forecasts, and counting splits per feature.
 
 MLlib gives the first tree of a fit weight 1.0 and only the later ones the
 learning rate. Here that first tree is made to be a constant, the mean of the
@@ -25,12 +26,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epicast.operators.boosting import NODES, boosting_task
 from epicast.session import ship_package
+from epicast.sources.sinks import work_dir
 
 
 @dataclass
@@ -82,7 +88,8 @@ class TreeEnsemble:
         return self.value[trees, node]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.base + self.leaf_values(x) @ self.weights
+        # added up row by row: a matrix product rounds by the number of rows
+        return self.base + (self.leaf_values(x) * self.weights).sum(axis=1)
 
     def staged_predict(self, x: np.ndarray) -> np.ndarray:
         """Prediction of every prefix of trees: [rows, trees]."""
@@ -105,20 +112,92 @@ def assemble(df: DataFrame, features: list[str], out: str = "features_vec") -> D
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(df)
 
 
-def _node_table(spark: SparkSession, model, path: str) -> DataFrame:
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    return nodes.select(
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
-        F.col("nodeData.gain").alias("gain"),
-        F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("count"),
-    )
+@dataclass
+class BoostedModel:
+    """Trees of one fit, with nodes as in ``NODES``."""
+
+    nodes: pa.Table
+    treeWeights: list[float]
+    depth: int
+
+    @property
+    def trees(self) -> list["BoostedModel"]:
+        """Every tree as a model of its own."""
+        alone = [self.nodes.filter(pc.equal(self.nodes["tree"], t)) for t in range(len(self.treeWeights))]
+        return [BoostedModel(n.set_column(0, "tree", pa.array([0] * len(n), pa.int32())), [1.0], self.depth) for n in alone]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Adds ``prediction`` to rows with ``features_vec``."""
+        ship_package(df.sparkSession)
+        width = max(pc.max(self.nodes["feature"]).as_py(), 0) + 1
+        bc = df.sparkSession.sparkContext.broadcast(_ensemble(self.nodes.to_pylist(), [str(f) for f in range(width)], self.treeWeights, self.depth))
+
+        @F.pandas_udf("double")
+        def score(rows: pd.Series) -> pd.Series:
+            return pd.Series(bc.value.predict(np.stack(rows.to_list())) if len(rows) else [], dtype=float)
+
+        return df.withColumn("prediction", score(vector_to_array("features_vec")))
+
+
+# Partitions of training rows up to which one task fits them: a million rows.
+TASK_PARTITIONS = 80
+
+
+@dataclass
+class BoostedTrees:
+    """Boosted regression trees for squared errors, by MLlib or its rules."""
+
+    trees: int
+    step_size: float
+    depth: int
+    seed: int
+    row_fraction: float
+    feature_fraction: float | None
+
+    def fit(self, df: DataFrame) -> BoostedModel:
+        """``df`` has ``features_vec``, ``label`` and ``weight``."""
+        if df.rdd.getNumPartitions() > TASK_PARTITIONS:
+            nodes = self._mllib_nodes(df)
+        else:
+            ship_package(df.sparkSession)
+            task = boosting_task(self.trees, self.step_size, self.depth, self.seed, self.row_fraction, self.feature_fraction)
+            rows = df.select(vector_to_array("features_vec").alias("x"), "label", "weight").coalesce(1)
+            nodes = rows.mapInArrow(task, NODES).toArrow()  # the model itself: trees x nodes
+        return BoostedModel(nodes, [1.0] + [self.step_size] * (self.trees - 1), self.depth)
+
+    def _mllib_nodes(self, df: DataFrame) -> pa.Table:
+        model = GBTRegressor(
+            featuresCol="features_vec",
+            labelCol="label",
+            weightCol="weight",
+            maxIter=self.trees,
+            stepSize=self.step_size,
+            maxDepth=self.depth,
+            seed=self.seed,
+            subsamplingRate=self.row_fraction,
+            featureSubsetStrategy="all" if self.feature_fraction is None else str(self.feature_fraction),
+            cacheNodeIds=False,
+            checkpointInterval=10,
+        ).fit(df)
+        path = work_dir(df.sparkSession, "models/mllib")
+        model.save(path)
+        nodes = df.sparkSession.read.parquet(f"{path}/data").select(
+            F.col("treeID").alias("tree"),
+            F.col("nodeData.id").alias("id"),
+            F.col("nodeData.prediction").alias("prediction"),
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.col("nodeData.split.featureIndex").alias("feature"),
+            F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
+            F.col("nodeData.gain").alias("gain"),
+            F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("count"),
+        )
+        return nodes.toArrow()
+
+
+def _node_table(spark: SparkSession, model: BoostedModel, path: str) -> DataFrame:
+    spark.createDataFrame(model.nodes, NODES).write.parquet(path)
+    return spark.read.schema(NODES).parquet(path)
 
 
 def _ensemble(node_rows, features: list[str], weights: list[float], depth: int, base: float = 0.0) -> TreeEnsemble:
@@ -271,32 +350,39 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
     """
     data = _sized(train.select(*features, F.col(label).cast("double").alias("__label")))
     rows, mean, spread = data.agg(F.count(F.lit(1)), F.avg("__label"), F.stddev_pop("__label")).first()
-    held = None
+    left = data.withColumn("__left", F.col("__label") - F.lit(mean))
+    held = kept = None
     if validation is not None:
-        held = validation.select(*features, F.col(label).cast("double").alias("__label")).persist()
+        kept = validation.select(*features, F.col(label).cast("double").alias("__label")).persist()
+        held = kept.withColumn("__left", F.col("__label") - F.lit(mean))
     max_trees = params["max_trees"]
     size = max_trees if held is None or patience is None else GROWTH * patience
-    anchors = _anchors(data, features, rows, mean, spread, params)
-    ensemble, tables, curve, best, grown = None, [], None, None, 0
+    sampled = params["row_fraction"] < 1.0 or params["feature_fraction"] is not None
+    tables, found, curve, best, grown, cached = [], [], None, None, 0, [data, kept]
     while grown < max_trees:
         step = min(size, max_trees - grown)
-        left_over = F.col("__label") - (F.lit(mean) if ensemble is None else _raw_prediction(spark, ensemble))
-        sampled = params["row_fraction"] < 1.0 or params["feature_fraction"] is not None
-        model = _gbt(params, step + 1, params["seed"] + (grown if sampled else 0)).fit(anchors(left_over))
+        target = _anchors(left, features, rows, mean, spread, params)(F.col("__left"))
+        model = _gbt(params, step + 1, params["seed"] + (grown if sampled else 0)).fit(target)
         nodes = _node_table(spark, model, f"{model_dir}/gbt-{uuid.uuid4().hex}").where("tree > 0")
         tables.append(nodes.withColumn("tree", F.col("tree") + (grown - 1)))
+        new = [r | {"tree": r["tree"] - 1} for r in model.nodes.to_pylist() if r["tree"] > 0]
+        found += [r | {"tree": r["tree"] + grown} for r in new]
         grown += step
-        found = [r for table in tables for r in table.collect()]  # the model itself: trees x nodes, independent of data size
-        ensemble = _ensemble(found, list(features), [params["step_size"]] * grown, params["max_depth"], mean)
         if held is not None:
-            curve = staged_rmse(spark, held, ensemble, "__label")
+            added = _ensemble(new, list(features), [params["step_size"]] * step, params["max_depth"])
+            curve = (curve or []) + staged_rmse(spark, held, added, "__left")
             best, stop = patience_stop(curve, patience)
             if patience is not None and best + patience <= len(curve):
                 curve = curve[:stop]
                 break
-    data.unpersist()
-    if held is not None:
-        held.unpersist()
+            if grown < max_trees:
+                # only the new trees are scored; the rows carry what all earlier ones leave over
+                left, held = (df.withColumn("__left", F.col("__left") - _raw_prediction(spark, added)).persist() for df in (left, held))
+                cached += [left, held]
+    ensemble = _ensemble(found, list(features), [params["step_size"]] * grown, params["max_depth"], mean)
+    for df in cached:
+        if df is not None:
+            df.unpersist()
     table = tables[0]
     for more in tables[1:]:
         table = table.unionByName(more)
@@ -304,8 +390,8 @@ def _fit(spark, train, features, label, model_dir, validation, patience, params)
 
 
 def _anchors(data: DataFrame, features: list[str], rows: int, mean: float, spread: float, params: dict):
-    """A function from the target column to MLlib's input, in which the first
-    tree of a fit is a constant for all real rows.
+    """A function from the target column to the input of a fit, in which the
+    first tree is a constant for all real rows.
 
     The input has a few more rows, the anchors, which a column of their own
     tells apart. Their targets are so large that the first tree spends each of
@@ -373,11 +459,9 @@ def staged_rmse(spark: SparkSession, rows: DataFrame, ensemble: TreeEnsemble, la
     return [math.sqrt(r["sse"] / r["n"]) for r in sums.orderBy("tree").collect() if r["n"]]
 
 
-# Training rows per partition. A boosted fit runs a few jobs per tree level:
-# a tiny table fits fastest in one task, a larger one in several (measured on
-# the pooled per-place table, ~100k rows: 1.3 s per tree in one partition,
-# 0.5 s in eight). Row sampling draws per partition, so the number depends on
-# the rows alone and one seed gives one model on any cluster.
+# Training rows per partition, for large fits and for scoring. Row sampling draws
+# per partition, so the number depends on the rows alone and one seed gives one
+# model on any cluster.
 ROWS_PER_PARTITION = 12_500
 
 
@@ -396,20 +480,8 @@ def _sized(df: DataFrame) -> DataFrame:
     return sized
 
 
-def _gbt(params: dict, trees: int, seed: int) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features_vec",
-        labelCol="label",
-        weightCol="weight",
-        maxIter=trees,
-        stepSize=params["step_size"],
-        maxDepth=params["max_depth"],
-        seed=seed,
-        subsamplingRate=params["row_fraction"],
-        featureSubsetStrategy="all" if params["feature_fraction"] is None else str(params["feature_fraction"]),
-        cacheNodeIds=False,
-        checkpointInterval=10,
-    )
+def _gbt(params: dict, trees: int, seed: int) -> BoostedTrees:
+    return BoostedTrees(trees, params["step_size"], params["max_depth"], seed, params["row_fraction"], params["feature_fraction"])
 
 
 def save_kept(spark: SparkSession, fitted: FittedTrees, path: str) -> None:

@@ -188,6 +188,32 @@ def test_resumed_fit_equals_a_single_one(spark, small_dir, scratch_dir, monkeypa
     assert resumed.ensemble.base == pytest.approx(train.agg(F.avg("cases")).first()[0])
 
 
+def _made_up(spark, rows=3000):
+    table = spark.range(0, rows, 1, 8).select("id", *[(F.pmod(F.xxhash64("id", F.lit(k)), F.lit(60)) / 4).alias(f"x{k}") for k in range(4)])
+    return table.withColumn("cases", F.round(F.col("x0") * 3 + F.when(F.col("x1") > 7, 50).otherwise(0)))
+
+
+def test_the_jobs_of_a_fit_do_not_grow_with_its_trees(spark, scratch_dir):
+    table = _made_up(spark)
+    jobs = {}
+    for trees in (5, 60):
+        spark.sparkContext.setJobGroup(f"fit-{trees}", "fit")
+        M.fit_boosted_trees(spark, table, ["x0", "x1", "x2", "x3"], "cases", f"{scratch_dir}/{trees}", trees, 0.1, 4, 1)
+        jobs[trees] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{trees}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[60] <= jobs[5] + 2
+
+
+def test_one_task_grows_the_trees_of_a_distributed_fit(spark, scratch_dir, monkeypatch):
+    names = ["x0", "x1", "x2", "x3"]
+    table = _made_up(spark)
+    x = np.array(table.select(*names).collect())
+    alone = M.fit_boosted_trees(spark, table, names, "cases", f"{scratch_dir}/a", 8, 0.1, 4, 1)
+    monkeypatch.setattr(M, "TASK_PARTITIONS", 0)
+    spread = M.fit_boosted_trees(spark, table, names, "cases", f"{scratch_dir}/b", 8, 0.1, 4, 2)
+    assert np.allclose(alone.ensemble.staged_predict(x), spread.ensemble.staged_predict(x))
+
+
 def test_growth_stops_when_patience_runs_out(spark, small_dir, scratch_dir):
     feats = history_feature_table(spark, small_dir)
     train = feats.where(F.col("week") < F.lit(C.HOLDOUT_CUTOFF))
