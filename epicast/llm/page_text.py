@@ -1,18 +1,19 @@
 """Main text of web pages.
 
-A page with an article or main element has its main text in there, apart
-from adverts, notices, comments and the like, which their markup names.
-
-Other pages are told from their frame by a wrapper: the common form of all
-such pages of a host, a regular expression over elements without unions. It
-starts as the first page and is aligned with one page after another. Where the
+The main text of a page is told from its frame by a wrapper: the common form
+of all pages of a host, a regular expression over elements without unions.
+Pages with an article or main element and pages without one have a wrapper
+each. It starts as the first page and is aligned with one page after another. Where the
 streams of elements differ, elements that only some pages have become
 optional, runs of like elements become one repeated element, and texts that
 differ become slots. An element without a slot says the same on every page of
 the host, so it belongs to the frame. Paragraphs and headings beside slots
 always stay, however often their text recurs.
 
-Every task folds its pages into one wrapper for each host, and these are
+Where the markup names an article or main element, only text in there is main
+text, and adverts, notices, comments and the like go by their names everywhere.
+
+Every task folds its pages into the wrappers of each host, and these are
 aligned in turn, so a host with a third of all pages sends one small row per
 task.
 """
@@ -118,9 +119,9 @@ def _blocks_of(page: str) -> list[tuple[tuple[Element, ...], str]]:
     return blocks
 
 
-def _in_article(blocks: list[tuple[tuple[Element, ...], str]]) -> list[str]:
-    """Texts of the blocks inside article or main elements."""
-    return [text for path, text in blocks if any(name in ("article", "main") for name, *_ in path)]
+def _in_article(path: tuple[Element, ...]) -> bool:
+    """Whether a block lies inside an article or main element."""
+    return any(name in ("article", "main") for name, *_ in path)
 
 
 # A part of a wrapper: its kind, the hashes of the texts that all pages have in
@@ -216,10 +217,17 @@ def _framed(page: list[Part], wrapper: list[Part], pages: int, frame: set[int])
                     _framed(part[5], known[5], pages, frame)
 
 
+# The wrappers of a host's pages without and with an article, null if there are none.
+Wrappers = list
+
+
+def _merged(left: Wrappers, right: Wrappers) -> Wrappers:
+    return [_aligned(a, b) if a and b else a or b for a, b in zip(left, right)]
+
+
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Host and page -> one wrapper for each host of the task's pages, where
-    they have no article."""
-    known: dict[str, Part] = {}
+    """Host and page -> the wrappers of each host over all of the task's pages."""
+    known: dict[str, Wrappers] = {}
 
     def out() -> pa.RecordBatch:
         rows = [pa.array(list(known), pa.string()), pa.array([json.dumps(w) for w in known.values()], pa.string())]
@@ -229,16 +237,17 @@ def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             blocks = _blocks_of(page or "")
-            if blocks and not _in_article(blocks):
+            if blocks:
                 (wrapper,) = _folded([_page_parts(blocks)[0]])
-                known[host] = _aligned(known[host], wrapper) if host in known else wrapper
+                wrappers = [None, wrapper] if any(_in_article(path) for path, _ in blocks) else [wrapper, None]
+                known[host] = _merged(known[host], wrappers) if host in known else wrappers
         if len(known) > TASK_HOSTS:
             yield out()
     yield out()
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` of every host with pages without an article.
+    """``host`` and ``wrapper`` (its wrappers as JSON) of every host with text.
 
     ``pages`` has ``host`` and ``html``.
     """
@@ -247,7 +256,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         host, found = wrappers["host"][0], sorted(wrappers["wrapper"].to_pylist())
         whole = json.loads(found[0])
         for wrapper in found[1:]:
-            whole = _aligned(whole, json.loads(wrapper))
+            whole = _merged(whole, json.loads(wrapper))
         return pa.table([pa.array([host.as_py()], pa.string()), pa.array([json.dumps(whole)], pa.string())], names=["host", "wrapper"])
 
     partial = pages.select("host", "html").mapInArrow(_page_wrappers, "host string, wrapper string")
@@ -261,15 +270,17 @@ def _chosen(page: str, wrapper: str | None) -> list[str]:
     of others, whose common text is no frame, and keeps all.
     """
     blocks = _blocks_of(page)
-    article = _in_article(blocks)
-    if article or not wrapper or not blocks:
-        return article or [text for _, text in blocks]
+    if not wrapper or not blocks:
+        return [text for _, text in blocks]
+    marked = [_in_article(path) for path, _ in blocks]
+    has_article = any(marked)
     root, around = _page_parts(blocks)
     frame: set[int] = set()
-    known = json.loads(wrapper)
+    known = json.loads(wrapper)[has_article]
     _framed(root[5], known[5], known[3], frame)
-    own = [text for (_, text), parts in zip(blocks, around) if frame.isdisjoint(map(id, parts))]
-    texts = [text for _, text in blocks]
+    inside = [(text, parts) for (_, text), parts, mark in zip(blocks, around, marked) if mark or not has_article]
+    texts = [text for text, _ in inside]
+    own = [text for text, parts in inside if frame.isdisjoint(map(id, parts))]
     return own if sum(map(len, own)) >= OWN_SHARE * sum(map(len, texts)) else texts
 
 

@@ -221,6 +221,12 @@ def test_wrappers_tell_plain_pages_from_their_frame(spark):
     assert page_texts(spark, pages[:2]) == {i: want[i] for i in range(2)}
 
 
+def test_wrappers_find_the_frame_inside_articles(spark):
+    # an unnamed box that says the same in every article of the host
+    page = "<body><article><h1>Dish {0}</h1><p>Stir the pot {0} times</p><div><ul><li>Send us yours</li></ul></div></article></body>"
+    assert page_texts(spark, [page.format(i) for i in range(5)]) == {i: f"Dish {i}\n\nStir the pot {i} times" for i in range(5)}
+
+
 def test_copies_and_single_pages_keep_their_text(spark):
     assert set(page_texts(spark, ["<body><p>One page</p><div>copied often</div></body>"] * 6).values()) == {"One page\n\ncopied often"}
     assert page_texts(spark, [PLAIN.format(0, "")])[0].startswith("All our sites\n\nHome")
