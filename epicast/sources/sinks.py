@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _checkpoint_base(spark: SparkSession) -> str | None:
@@ -50,12 +51,18 @@ def write_partitioned(
     With ``mode="overwrite"`` only the partitions present in ``df`` are
     replaced (dynamic partition overwrite), so rewriting one source year
     leaves the other years untouched. Rows are not shuffled by partition
-    value, which would put a whole hot year into one task; each task sorts
-    its own rows by the partition columns and writes at most one file per
-    value it holds, split at ``max_records_per_file`` rows.
+    value, which would put a whole hot year into one task, but by all their
+    values into parts of like size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``):
+    each task sorts its own rows by the partition columns, and a few small
+    compressed files would otherwise give it millions of rows to sort. It
+    writes at most one file per value it holds, split at
+    ``max_records_per_file`` rows.
     """
     (
-        df.sortWithinPartitions(*partition_cols)
+        df.withColumn("__spread", F.xxhash64(*df.columns))
+        .hint("rebalance", "__spread")
+        .drop("__spread")
+        .sortWithinPartitions(*partition_cols)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

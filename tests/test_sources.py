@@ -107,3 +107,19 @@ def test_an_empty_selection_has_no_reports(spark):
 
     events = spark.createDataFrame([], "event_day date")
     assert series_summary(events, []).first().total_reports == 0
+
+
+def test_partitioned_writes_sort_bounded_parts(spark, scratch_dir):
+    from epicast.sources.sinks import write_partitioned
+
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    table = spark.range(0, 160_000, 1, 1).selectExpr("id", "sha2(string(id), 256) AS text", "1 AS year")
+    spark.conf.set(name, "1MB")
+    try:
+        write_partitioned(table, f"{scratch_dir}/t", ["year"])
+    finally:
+        spark.conf.unset(name)
+    back = spark.read.parquet(f"{scratch_dir}/t")
+    # one input task held all rows; each output task has a part of them
+    assert len(back.inputFiles()) > 3
+    assert back.count() == 160_000 and back.exceptAll(table.select(back.columns)).count() == 0
