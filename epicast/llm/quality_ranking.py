@@ -7,13 +7,15 @@ each pair of examples score higher: they minimise the logistic loss on the
 differences of the two texts' figures. A quantile of the examples' scores
 then separates good texts from poor ones.
 
-Training uses a bounded sample of labelled texts (``SAMPLE_ROWS`` of each
-label) and ``PAIRS`` pairs of them; scoring reads every text whole.
+Training uses every labelled text and every pair of a good and a poor one. How
+likely the good text of a pair is preferred depends on the two scores alone, so
+it is enough to know the number and the figures' sums of the texts in narrow
+steps of the score. Tasks add these up, and no pair is ever written out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from epicast.llm.sampling import sampled
 from epicast.llm.text_arrays import Texts, row_slices, shingles_of, words_of
 from epicast.session import ship_package
+from epicast.sources.steps import saved
 
-SAMPLE_ROWS = 5000
-PAIRS = 50_000
+# Steps of the score in training: narrow ones for the slope of the loss, and
+# wide ones, of ``WIDE`` narrow ones each, for its curvature.
+STEP, STEPS, WIDE = 1 / 16, 2048, 16
 # Figures beyond this many standard deviations count as this many.
 REACH = 4.0
 
@@ -129,50 +132,94 @@ def train(
     """
     ship_package(docs.sparkSession)
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
-    known = known.groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
-    share = known.agg(F.avg("label")).first()[0]
-    # at most about SAMPLE_ROWS ids of each label, so small enough to send to every task
-    chosen = sampled(known, id_col, F.col("label"), SAMPLE_ROWS).select(id_col, "group")
+    known = known.groupBy(id_col).agg(F.max(label_col).cast("int").alias("group"))
     texts = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null")
-    found = texts.join(F.broadcast(chosen), id_col).select("group", "text").mapInArrow(_figure_rows, "group int, figures array<double>").toPandas()
-    good = found["group"].to_numpy() == 1
-    if not good.any() or good.all():
+    examples = saved(texts.join(known, id_col).select("group", "text").mapInArrow(_figure_rows, "group int, figures array<double>"), "figures")
+    number, good = examples.agg(F.count("group"), F.sum("group")).first()
+    if not good or good == number:
         return None
-    figures = np.array(found["figures"].tolist())
-    return fit(figures[good], figures[~good], share)
+    return fit(examples, good / number)
 
 
-def fit(good: np.ndarray, poor: np.ndarray, share: float, penalty: float = 1e-3) -> Model:
-    """Fits the weights on random pairs of a good and a poor text.
+def _added(examples: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``part`` (of labels and figures) over all batches of examples."""
 
-    ``share`` is the share of good texts among all: as large a share of the
-    examples, weighted so that both labels have their true frequency, scores
-    above the threshold.
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                figures = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+                new = part(batch.column(0).to_numpy(), figures)
+                total = new if total is None else total + new
+        if total is not None:
+            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+    totals = examples.mapInArrow(task, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
+    return totals.treeReduce(np.add)
+
+
+def _step_sums(group: np.ndarray, terms: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Per label and step of the score: number of texts and sums of their
+    terms, then per wide step the sums of the terms' products."""
+    step = np.clip(np.floor(scores / STEP) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
+    sums = np.zeros((2 * STEPS, 1 + terms.shape[1]))
+    np.add.at(sums, group * STEPS + step, np.column_stack([np.ones(len(terms)), terms]))
+    products = np.zeros((2 * STEPS // WIDE, terms.shape[1], terms.shape[1]))
+    wide = (group * STEPS + step) // WIDE
+    for k in np.unique(wide):
+        products[k] = terms[wide == k].T @ terms[wide == k]
+    return np.concatenate([sums.ravel(), products.ravel()])
+
+
+def _doubt(steps: int, width: float) -> np.ndarray:
+    """Chance that a good text (row) is not preferred to a poor one (column)."""
+    at = np.arange(steps) * width
+    return 1 / (1 + np.exp(np.clip(at[:, None] - at[None, :], -500, 500)))
+
+
+def fit(examples: DataFrame, share: float, penalty: float = 1e-3) -> Model:
+    """Fits the weights on all pairs of a good and a poor text.
+
+    ``examples`` has ``group`` (1: good, 0: poor) and ``figures``; ``share`` of
+    them are good, and as large a share scores above the threshold.
     """
-    both = np.vstack([good, poor])
-    order = np.lexsort(both.T)  # the fit must not depend on the order of rows
-    is_good = (np.arange(len(both)) < len(good))[order]
-    both = both[order]
-    centre, spread = both.mean(axis=0), both.std(axis=0) + 1e-6
-    terms = _terms((both - centre) / spread)
-    rng = np.random.default_rng(11)
-    better = rng.choice(np.flatnonzero(is_good), PAIRS)
-    worse = rng.choice(np.flatnonzero(~is_good), PAIRS)
-    apart = terms[better] - terms[worse]
-    weights = np.zeros(terms.shape[1])
+    number, *moments = np.split(_added(examples, lambda _, x: np.concatenate([[len(x)], x.sum(axis=0), (x**2).sum(axis=0)])), [1])
+    first, second = np.split(moments[0] / number, 2)
+    centre, spread = first, np.sqrt(np.maximum(second - first**2, 0)) + 1e-6
+    middle = _added(examples, lambda _, x: _terms((x - centre) / spread).sum(axis=0)) / number
+    size = len(middle)
+    weights = np.zeros(size)
+    fine, rough = _doubt(STEPS, STEP), _doubt(STEPS // WIDE, STEP * WIDE)
+    rough *= 1 - rough
     for _ in range(30):
-        doubt = 1 / (1 + np.exp(np.clip(apart @ weights, -500, 500)))
-        slope = penalty * weights - doubt @ apart / PAIRS
-        bend = (apart * (doubt * (1 - doubt))[:, None]).T @ apart / PAIRS + penalty * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
+
+        def part(group: np.ndarray, x: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            terms = _terms((x - centre) / spread) - middle
+            return _step_sums(group, terms, terms @ weights)
+
+        sums, products = np.split(_added(examples, part), [2 * STEPS * (1 + size)])
+        poor, good = sums.reshape(2, STEPS, 1 + size)
+        pairs = poor[:, 0].sum() * good[:, 0].sum()
+        slope = penalty * weights - ((fine @ poor[:, 0]) @ good[:, 1:] - (good[:, 0] @ fine) @ poor[:, 1:]) / pairs
+        poor, good = sums.reshape(2, STEPS // WIDE, WIDE, 1 + size).sum(axis=2)
+        poor_products, good_products = products.reshape(2, STEPS // WIDE, size, size)
+        across = good[:, 1:].T @ rough @ poor[:, 1:]
+        bend = np.tensordot(rough @ poor[:, 0], good_products, 1) + np.tensordot(good[:, 0] @ rough, poor_products, 1) - across - across.T
+        step = np.linalg.solve(bend / pairs + penalty * np.eye(size), slope)
         weights = weights - step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-3:
             break
-    scores = terms @ weights
-    rank = np.argsort(scores, kind="stable")
-    mass = np.where(is_good, share / is_good.sum(), (1 - share) / (~is_good).sum())[rank]
-    cut = int(np.clip(np.searchsorted(np.cumsum(mass), 1 - share - 1e-9), 0, len(rank) - 2))
-    return Model(centre, spread, weights, float(scores[rank[cut : cut + 2]].mean()))
+    model = Model(centre, spread, weights, 0.0)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.record_batch([pa.array(model.margins(figures) if len(figures) else [], pa.float64())], names=["score"])
+
+    scored = examples.mapInArrow(scores, "score double")
+    below = scored.agg(F.percentile_approx("score", 1 - share - 1e-9, 1_000_000)).first()[0]
+    above = scored.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    return model._replace(threshold=float(below if above is None else (below + above) / 2))
 
 
 def quality_of(text: Column, model: Model | None) -> Column:

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from epicast.llm import importance_resampling, source_divergence
+from epicast.llm import importance_resampling, quality_ranking, source_divergence
 from epicast.llm.quality_ranking import score_quality, train
 from tests.llm.texts import COLUMNS, ODD, invented, rows
 
@@ -32,6 +32,16 @@ def test_quality_is_learned_from_preferences(spark):
     assert len(got) == 600 + len(ODD) + 2 and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_is_learned_from_every_label(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, invented(i, 8) + ("!!" if i % 3 == 0 else "")) for i in range(12_000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"))
+    used = []
+    real = quality_ranking.fit
+    monkeypatch.setattr(quality_ranking, "fit", lambda examples, share: used.append(examples.count()) or real(examples, share))
+    scored = score_quality(docs, train(docs, labels)).join(labels, "doc_id")
+    assert used == [12_000] and scored.where("predicted != quality").count() == 0
+
+
 def test_quality_without_both_labels_tells_nothing_apart(spark):
     docs = spark.createDataFrame(rows(ODD), COLUMNS)
     labels = docs.select("doc_id", F.lit(1).alias("quality"))
