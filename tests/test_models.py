@@ -204,6 +204,16 @@ def test_the_jobs_of_a_fit_do_not_grow_with_its_trees(spark, scratch_dir):
     assert 0 < jobs[60] <= jobs[5] + 2
 
 
+def test_sampled_fits_take_few_jobs_and_learn(spark, scratch_dir):
+    names, table = ["x0", "x1", "x2", "x3"], _made_up(spark)
+    spark.sparkContext.setJobGroup("sampled", "fit")
+    fitted = M.fit_boosted_trees(spark, table, names, "cases", scratch_dir, 200, 0.05, 4, 1, row_fraction=0.8, feature_fraction=0.8)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("sampled")) < 20
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    errors = M.staged_rmse(spark, table, fitted.ensemble, "cases")
+    assert len(errors) == 200 and errors[-1] < errors[0] / 5
+
+
 def test_one_task_grows_the_trees_of_a_distributed_fit(spark, scratch_dir, monkeypatch):
     names = ["x0", "x1", "x2", "x3"]
     table = _made_up(spark)
