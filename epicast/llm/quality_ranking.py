@@ -112,13 +112,18 @@ def _terms(scaled: np.ndarray) -> np.ndarray:
     return np.hstack([near, near**2])
 
 
-def _figure_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label and text -> label and the figures of the text."""
-    for batch in batches:
-        for row, texts in row_slices(batch.column(1)):
-            figures = figures_of(texts)
-            values = pa.ListArray.from_arrays(np.arange(len(figures) + 1, dtype=np.int32) * figures.shape[1], figures.ravel())
-            yield pa.record_batch([batch.column(0).slice(row, len(figures)), values], names=["group", "figures"])
+def _figures(text: Column) -> Column:
+    """The figures of a text column."""
+
+    @arrow_udf("array<double>")
+    def figures(column: pa.Array) -> pa.Array:
+        found = [figures_of(texts) for _, texts in row_slices(column)]
+        if not found:
+            return pa.array([], pa.list_(pa.float64()))
+        values = np.concatenate(found)
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+    return figures(text)
 
 
 def train(
@@ -133,8 +138,9 @@ def train(
     ship_package(docs.sparkSession)
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
     known = known.groupBy(id_col).agg(F.max(label_col).cast("int").alias("group"))
-    texts = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null")
-    examples = saved(texts.join(known, id_col).select("group", "text").mapInArrow(_figure_rows, "group int, figures array<double>"), "figures")
+    # texts are long and their figures are not, so only these meet the labels
+    described = docs.where(F.col(text_col).isNotNull()).select(id_col, _figures(F.col(text_col)).alias("figures"))
+    examples = saved(described.join(known, id_col).select("group", "figures"), "figures")
     number, good = examples.agg(F.count("group"), F.sum("group")).first()
     if not good or good == number:
         return None

@@ -42,6 +42,24 @@ def test_quality_is_learned_from_every_label(spark, monkeypatch):
     assert used == [12_000] and scored.where("predicted != quality").count() == 0
 
 
+def test_labels_meet_the_figures_of_texts_not_the_texts(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(i, invented(i, 30)) for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    written = []
+    real = quality_ranking.saved
+    monkeypatch.setattr(quality_ranking, "saved", lambda df, name: written.append(df) or real(df, name))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert train(docs, labels)
+        capsys.readouterr()
+        written[0].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("figures" in columns for columns in moved) and not any("text#" in columns for columns in moved)
+
+
 def test_quality_without_both_labels_tells_nothing_apart(spark):
     docs = spark.createDataFrame(rows(ODD), COLUMNS)
     labels = docs.select("doc_id", F.lit(1).alias("quality"))
