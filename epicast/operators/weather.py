@@ -23,6 +23,12 @@ from epicast.operators.resample import densify_weeks
 MEASURES = ["temp_max", "temp_min", "temp_mean", "rain_mm", "humidity"]
 
 
+def spread_responses(responses: DataFrame) -> DataFrame:
+    """Deals responses over the tasks that unpack them: each holds up to years
+    of days, so a file that one task reads can unpack to many millions of rows."""
+    return responses.repartition("response_id")
+
+
 def unpack_responses(responses: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """One row per response and covered day: response id, place, fetch time,
     date and the five measures (NaN as null)."""
@@ -62,7 +68,7 @@ def latest_daily(unpacked: DataFrame, measures: list[str] = MEASURES) -> DataFra
 
 def daily_weather(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per place and covered day with the place name."""
-    daily = latest_daily(unpack_responses(responses))
+    daily = latest_daily(unpack_responses(spread_responses(responses)))
     names = broadcast_if_small(locations.select(F.col("location").alias("__place"), "location_name"))
     out = daily.join(names, daily["location"] == names["__place"], "left")
     return out.select("location", "location_name", "date", *MEASURES)

@@ -9,7 +9,7 @@ from epicast import config as C
 from epicast.functions.dates import week_ending
 from epicast.operators import features as X
 from epicast.operators import weather as W
-from epicast.operators.cleaning import district_places
+from epicast.operators.cleaning import district_places, keep_places
 from epicast.operators.nearby import places_within
 from epicast.plans.features import place_curves
 from epicast.plans.surveillance import disease_curves, district_curve
@@ -51,8 +51,11 @@ def fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily unweighted mean of each measure across the watched district."""
-    places = district_places(read_locations(spark, data_dir), C.WATCHED_DISTRICT)
-    return W.regional_daily(daily_weather_table(spark, data_dir), places)
+    locations = read_locations(spark, data_dir)
+    places = district_places(locations, C.WATCHED_DISTRICT)
+    # responses of other places are dropped whole, before they unfold into days
+    responses = keep_places(read_weather_responses(spark, data_dir), places, "location")
+    return W.regional_daily(W.daily_weather(responses, locations), places)
 
 
 def weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +129,7 @@ def features_weather_by_location(spark: SparkSession, data_dir: str) -> DataFram
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage per place and year: covered, missing and overlapping days and
     null values on the winning responses."""
-    return W.coverage(W.unpack_responses(read_weather_responses(spark, data_dir)))
+    return W.coverage(W.unpack_responses(W.spread_responses(read_weather_responses(spark, data_dir))))
 
 
 def weather_rain_correlation(spark: SparkSession, data_dir: str, max_lag: int = C.MAX_RAIN_LAG) -> DataFrame:

@@ -9,11 +9,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from epicast.config import WATCHED_DISTRICT
 from epicast.operators import features as X
 from epicast.operators import forecasts as FC
 from epicast.operators import weather as W
 from epicast.operators.recursive import recursive_linear
 from epicast.operators.resample import series_summary, weekly_counts
+from epicast.plans.weather import regional_daily_weather
+from epicast.sources.schemas import LOCATION_SCHEMA, WEATHER_RESPONSE_SCHEMA
 
 D = dt.date
 
@@ -117,6 +120,25 @@ def test_unpack_responses_range_and_latest_fetch(spark):
     assert [(r.date, r.temp_max) for r in daily] == [(D(2024, 1, 1), 1.0), (D(2024, 1, 2), 20.0), (D(2024, 1, 3), 3.0)]
 
 
+def test_regional_weather_unpacks_spread_responses_of_its_places_only(spark, scratch_dir, monkeypatch, capsys):
+    # made-up places, one of them in the watched district
+    places = spark.createDataFrame([("p", "P", WATCHED_DISTRICT, 0.0, 0.0), ("q", "Q", "elsewhere", 0.0, 0.0)], LOCATION_SCHEMA)
+    places.write.parquet(f"{scratch_dir}/locations.parquet")
+    start = 1704078000  # 2024-01-01 03:00 UTC
+    days = [[float(v), 0.0] for v in range(5)]
+    rows = [(i, p, dt.datetime(2025, 1, 1), start, start + 2 * 86400, 86400, 0, 0.0, 0.0, *days) for i, p in enumerate("pq")]
+    spark.createDataFrame(rows, WEATHER_RESPONSE_SCHEMA).write.parquet(f"{scratch_dir}/weather_responses.parquet")
+    unpacked = []
+    real = W.unpack_responses
+    monkeypatch.setattr(W, "unpack_responses", lambda responses: unpacked.append(responses) or real(responses))
+    daily = regional_daily_weather(spark, scratch_dir).orderBy("date").collect()
+    assert [(r.date, r.temp_min, r.humidity) for r in daily] == [(D(2024, 1, 1), 1.0, 4.0), (D(2024, 1, 2), 0.0, 0.0)]
+    assert [r.location for r in unpacked[0].collect()] == ["p"]
+    capsys.readouterr()
+    unpacked[0].explain()
+    assert "hashpartitioning(response_id" in capsys.readouterr().out
+
+
 def test_split_fraction_of_253_weeks(spark):
     rows = [("a", D(2019, 3, 3) + dt.timedelta(days=7 * i)) for i in range(253)]
     df = spark.createDataFrame(rows, "k STRING, week DATE")
